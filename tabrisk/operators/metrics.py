@@ -38,15 +38,24 @@ def scored_rows(score_log: DataFrame) -> DataFrame:
     )
 
 
-def confusion_counts(scored: DataFrame, group: Sequence[str] = ("run_id",)) -> DataFrame:
-    """n, tp, fp, tn, fn per group."""
+def _weight(weight: str | None):
+    return F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
+
+
+def _wcount(cond, weight: str | None):
+    return F.coalesce(F.sum(F.when(cond, _weight(weight))), F.lit(0)).cast("long")
+
+
+def confusion_counts(scored: DataFrame, group: Sequence[str] = ("run_id",),
+                     weight: str | None = None) -> DataFrame:
+    """n, tp, fp, tn, fn per group; `weight` names a row-multiplicity column if rows are pre-counted."""
     lab, pred = F.col("label"), F.col("prediction")
     return scored.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if((lab == 1.0) & (pred == 1.0)).alias("tp"),
-        F.count_if((lab == 0.0) & (pred == 1.0)).alias("fp"),
-        F.count_if((lab == 0.0) & (pred == 0.0)).alias("tn"),
-        F.count_if((lab == 1.0) & (pred == 0.0)).alias("fn"),
+        _wcount(F.lit(True), weight).alias("n"),
+        _wcount((lab == 1.0) & (pred == 1.0), weight).alias("tp"),
+        _wcount((lab == 0.0) & (pred == 1.0), weight).alias("fp"),
+        _wcount((lab == 0.0) & (pred == 0.0), weight).alias("tn"),
+        _wcount((lab == 1.0) & (pred == 0.0), weight).alias("fn"),
     )
 
 
@@ -85,11 +94,12 @@ def rate_metrics(counts: DataFrame) -> DataFrame:
     )
 
 
-def score_groups(scored: DataFrame, group: Sequence[str] = ("run_id",)) -> DataFrame:
+def score_groups(scored: DataFrame, group: Sequence[str] = ("run_id",),
+                 weight: str | None = None) -> DataFrame:
     """Positives and negatives per (group, distinct score)."""
     return scored.groupBy(*group, "score").agg(
-        F.count_if(F.col("label") == 1.0).alias("pos"),
-        F.count_if(F.col("label") == 0.0).alias("neg"),
+        _wcount(F.col("label") == 1.0, weight).alias("pos"),
+        _wcount(F.col("label") == 0.0, weight).alias("neg"),
     )
 
 
@@ -198,10 +208,10 @@ def roc_curve(scored: DataFrame, group: Sequence[str] = ("run_id",), thinned: bo
 
 
 def roc_auc(scored: DataFrame, group: Sequence[str] = ("run_id",),
-            rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+            rows_per_bucket: int = ROWS_PER_BUCKET, weight: str | None = None) -> DataFrame:
     """Area under the ROC curve per group, ties counting half; NULL with one class only."""
     group = list(group)
-    groups = materialize(score_groups(scored, group), "score_groups")
+    groups = materialize(score_groups(scored, group, weight), "score_groups")
     run = descending_running_totals(groups, group, rows_per_bucket)
     above = F.col("cum_pos") - F.col("pos")
     part = run.groupBy(*group).agg(
@@ -214,11 +224,11 @@ def roc_auc(scored: DataFrame, group: Sequence[str] = ("run_id",),
 
 
 def metrics_table(scored: DataFrame, group: Sequence[str] = ("run_id",),
-                  rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                  rows_per_bucket: int = ROWS_PER_BUCKET, weight: str | None = None) -> DataFrame:
     """Counts, accuracy, F1 scores, weighted rates and AUC per group in one row."""
     group = list(group)
-    rates = rate_metrics(confusion_counts(scored, group))
-    auc = roc_auc(scored, group, rows_per_bucket)
+    rates = rate_metrics(confusion_counts(scored, group, weight))
+    auc = roc_auc(scored, group, rows_per_bucket, weight)
     return rates.join(auc, group, "left").select(
         *group, "n", "tp", "fp", "tn", "fn", "accuracy", "f1_binary", "f1_weighted",
         "weighted_tpr", "weighted_fpr", "auc",

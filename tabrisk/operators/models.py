@@ -18,7 +18,6 @@ from dataclasses import dataclass, field
 from typing import Any
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
@@ -29,6 +28,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from tabrisk.schema import FEATURES, KEY, LABEL
 
@@ -196,40 +196,46 @@ def deterministic_layout(df: DataFrame, key: str = KEY, rows: int | None = None)
 
 @dataclass
 class FittedClassifier:
-    """A fitted pipeline (assembler + classifier) and how to read its score."""
+    """A fitted classifier with the feature assembly it was trained with."""
 
     kind: str
-    pipeline: PipelineModel
+    model: Any
     features: list[str]
     rff: dict[str, Any] | None = None
-
-    def _inputs(self, df: DataFrame) -> DataFrame:
-        if self.rff is None:
-            return df
-        return rff_features(df, self.features, self.rff)
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        return self.pipeline.transform(self._inputs(df))
-
-    def score(self, df: DataFrame, key: str = KEY, keep: Sequence[str] = ()) -> DataFrame:
-        """(keep..., key, score, prediction): P(class 1), or the signed margin for the SVM."""
-        out = self.transform(df)
+    setting: ModelSetting | None = None
+
+    def transform(self, df: DataFrame, missing: str = "error") -> DataFrame:
+        """Model output columns added to `df`.
+
+        `missing='error'` fails on a NULL feature; `missing='keep'` scores it as NaN,
+        which tree splits send down their right branch (used for untrimmed raw rows
+        whose derived bmi is undefined).
+        """
+        if self.rff is not None:
+            return self.model.transform(rff_features(df, self.features, self.rff))
+        assembler = _assembler(self.features).setHandleInvalid(missing)
+        return self.model.transform(assembler.transform(df))
+
+    def score(self, df: DataFrame, key: str = KEY, keep: Sequence[str] = (),
+              missing: str = "error") -> DataFrame:
+        """(keep..., key, score, prediction): P(class 1) with prediction score > 0.5,
+        or for the SVM the signed margin with prediction margin > 0."""
+        out = self.transform(df, missing)
         if self.kind == "svm":
             score = vector_to_array(F.col("rawPrediction")).getItem(1)
-            pred = F.when(score > 0, F.lit(1.0)).otherwise(F.lit(0.0))
+            threshold = 0.0
         else:
             score = vector_to_array(F.col("probability")).getItem(1)
-            pred = F.when(score > 0.5, F.lit(1.0)).otherwise(F.lit(0.0))
+            threshold = 0.5
         scored = out.select(*keep, key, score.alias("score"))
-        return scored.select(*keep, key, "score", pred.alias("prediction") if self.kind != "svm"
-                             else F.when(F.col("score") > 0, F.lit(1.0)).otherwise(F.lit(0.0)).alias("prediction"))
+        pred = F.when(F.col("score") > F.lit(threshold), F.lit(1.0)).otherwise(F.lit(0.0))
+        return scored.select(*keep, key, "score", pred.alias("prediction"))
 
     def importances(self) -> list[tuple[str, float]]:
         """(feature, normalised impurity-reduction importance); empty for the SVM."""
         if self.kind == "svm":
             return []
-        model = self.pipeline.stages[-1]
-        values = model.featureImportances.toArray()
+        values = self.model.featureImportances.toArray()
         total = float(values.sum())
         if total > 0:
             values = values / total
@@ -262,9 +268,10 @@ def fit_classifier(
     key: str = KEY,
     rff_components: int = 256,
 ) -> FittedClassifier:
-    """Fit a setting on prepared training rows (features + label), repeatably.
+    """Fit a setting on prepared training rows (key, features, label), repeatably.
 
-    Refuses training rows with a single class: a one-class model has no positive score.
+    Rows are laid out by key first, so the same rows give the same model however
+    the input was partitioned. Refuses training rows with a single class.
     """
     features = list(features)
     stats = train.agg(
@@ -280,11 +287,11 @@ def fit_classifier(
         c = setting.c if setting.c is not None else 1.0
         svc = LinearSVC(featuresCol="rff", labelCol=label, regParam=1.0 / (c * stats["n"]),
                         standardization=False, maxIter=200)
-        pipe = Pipeline(stages=[svc]).fit(rff_features(laid_out, features, rff))
-        return FittedClassifier("svm", pipe, features, rff=rff)
+        model = svc.fit(rff_features(laid_out, features, rff))
+        return FittedClassifier("svm", model, features, rff=rff, setting=setting)
     est = build_estimator(setting, label=label)
-    pipe = Pipeline(stages=[_assembler(features), est]).fit(laid_out)
-    return FittedClassifier(setting.kind, pipe, features)
+    model = est.fit(_assembler(features).transform(laid_out))
+    return FittedClassifier(setting.kind, model, features, setting=setting)
 
 
 def fit_rff(train: DataFrame, features: Sequence[str], seed: int, components: int,
@@ -322,15 +329,26 @@ def _scaled(c: str, lo: float, hi: float) -> Column:
 
 def rff_features(df: DataFrame, features: Sequence[str], rff: Mapping[str, Any],
                  out: str = "rff") -> DataFrame:
-    """Adds the random Fourier feature vector `out` (JVM-side column expressions)."""
-    scaled = [_scaled(c, rff["lo"][c], rff["hi"][c]) for c in features]
-    tmp = df.select("*", *[s.alias(f"_s{i}") for i, s in enumerate(scaled)])
+    """Adds the random Fourier feature vector `out`: sqrt(2/D) cos(W x_scaled + b).
+
+    The projection is a dense (rows x features) by (features x D) product, so it runs
+    as one NumPy matrix product per Arrow batch (`mapInPandas`); expressing it as D
+    column expressions of 9 terms each would overwhelm code generation.
+    """
+    names = list(features)
+    lo = np.array([rff["lo"][c] for c in names], dtype=float)
+    span = np.array([rff["hi"][c] - rff["lo"][c] for c in names], dtype=float)
+    scale = np.where(span > 0, 1.0 / np.where(span > 0, span, 1.0), 0.0)
+    w_t = np.array(rff["w"], dtype=float).T
+    b = np.array(rff["b"], dtype=float)
     norm = math.sqrt(2.0 / rff["components"])
-    comps = []
-    for wj, bj in zip(rff["w"], rff["b"]):
-        proj = F.lit(float(bj))
-        for i, wij in enumerate(wj):
-            proj = proj + F.lit(float(wij)) * F.col(f"_s{i}")
-        comps.append(F.lit(norm) * F.cos(proj))
-    with_vec = tmp.select("*", array_to_vector(F.array(*comps)).alias(out))
-    return with_vec.drop(*[f"_s{i}" for i in range(len(features))])
+    schema = StructType(df.schema.fields + [StructField(out, ArrayType(DoubleType()))])
+
+    def project(batches):
+        for pdf in batches:
+            x = pdf[names].to_numpy(dtype=float, na_value=np.nan)
+            z = norm * np.cos(((x - lo) * scale) @ w_t + b)
+            pdf[out] = list(z)
+            yield pdf
+
+    return df.mapInPandas(project, schema).withColumn(out, array_to_vector(F.col(out)))
