@@ -13,7 +13,7 @@ from tabrisk.schema import (
     SCENARIO_SCHEMA,
     SCORE_LOG_SCHEMA,
 )
-from tabrisk.session import materialize, read_table
+from tabrisk.session import new_table_path, read_table, write_and_reload
 
 
 def checkups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,16 +44,51 @@ def model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_runs")
 
 
+# Tables this session already wrote, by (application, table, input fingerprint).
+_WRITTEN: dict[tuple, tuple[str, object]] = {}
+
+
+def _fingerprint(spark: SparkSession, data_dir: str, name: str) -> tuple:
+    """Path, size and modification time of a table's files (metadata only, any filesystem)."""
+    files = (
+        spark.read.format("binaryFile")
+        .load(f"{data_dir.rstrip('/')}/{name}.parquet")
+        .select("path", "length", "modificationTime")
+        .collect()
+    )
+    return tuple(sorted((r.path, r.length, str(r.modificationTime)) for r in files))
+
+
+def _reuse(spark: SparkSession, key: tuple, build):
+    """Write `build()` once per session and input fingerprint; later calls read the table."""
+    full = (spark.sparkContext.applicationId,) + key
+    hit = _WRITTEN.get(full)
+    if hit is not None:
+        path, extra = hit
+        return spark.read.parquet(path), extra
+    df, extra = build()
+    path = new_table_path(spark, key[0])
+    written = write_and_reload(df, path)
+    _WRITTEN[full] = (path, extra)
+    return written, extra
+
+
 def current_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current check-up table (one row per record), written once and read back."""
-    return materialize(current_versions(checkups(spark, data_dir)), "current_checkups")
+    """The current check-up table (one row per record), written once and read back.
+
+    Within a session, a table already written from unchanged input files is reused.
+    """
+    key = ("current_checkups", data_dir, _fingerprint(spark, data_dir, "checkups"))
+    table, _ = _reuse(spark, key, lambda: (current_versions(checkups(spark, data_dir)), None))
+    return table
 
 
 def prepared_table(
     spark: SparkSession, data_dir: str, exact: bool = True, trim_every_column: bool = False
 ) -> tuple[DataFrame, CleaningParams]:
     """The model-ready table, written once and read back, with its cleaning parameters."""
-    prepared, params = prepare_patients(
+    key = ("prepared_patients", data_dir, exact, trim_every_column,
+           _fingerprint(spark, data_dir, "checkups"))
+    return _reuse(spark, key, lambda: prepare_patients(
         current_table(spark, data_dir), exact=exact, trim_every_column=trim_every_column
-    )
-    return materialize(prepared, "prepared_patients"), params
+    ))
