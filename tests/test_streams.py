@@ -21,30 +21,31 @@ from tests.conftest import data_root
 
 
 def rows_of(df):
-    return sorted((tuple(r) for r in df.collect()), key=repr)
+    def canon(v):
+        return "nan" if isinstance(v, float) and v != v else v
 
+    return sorted((tuple(canon(v) for v in r) for r in df.collect()), key=repr)
 
-def spread_into_files(df, folder, parts, seed, first=None):
-    """Write `df` as `parts` files in a shuffled order; `first` rows go to the last file."""
-    os.makedirs(folder, exist_ok=True)
-    pdf = df.toPandas()
-    order = list(range(len(pdf)))
+
+def spread_into_files(df, parts, seed, late=None):
+    """Split `df` into `parts` random chunks in a shuffled order; rows matching `late` come last."""
+    tagged = df.withColumn("_c", F.floor(F.rand(seed) * parts).cast("int"))
+    if late is not None:
+        tagged = tagged.withColumn("_c", F.when(late, F.lit(parts)).otherwise(F.col("_c")))
+    order = list(range(parts))
     random.Random(seed).shuffle(order)
-    pdf = pdf.iloc[order].reset_index(drop=True)
-    if first is not None:
-        late = pdf[first(pdf)]
-        pdf = pdf[~first(pdf)]
-    chunks = [pdf.iloc[i::parts] for i in range(parts)]
-    if first is not None:
-        chunks.append(late)
-    return chunks
+    if late is not None:
+        order.append(parts)
+    tagged = tagged.persist()
+    return [tagged.where(F.col("_c") == c).drop("_c") for c in order]
 
 
 def write_chunk(spark, chunk, schema, folder, i):
-    spark.createDataFrame(chunk, schema).coalesce(1).write.mode("overwrite").parquet(
-        os.path.join(folder, "_tmp"))
-    src = [f for f in os.listdir(os.path.join(folder, "_tmp")) if f.endswith(".parquet")][0]
-    os.replace(os.path.join(folder, "_tmp", src), os.path.join(folder, f"part-{i:04d}.parquet"))
+    os.makedirs(folder, exist_ok=True)
+    tmp = os.path.join(folder, "_tmp")
+    chunk.coalesce(1).write.mode("overwrite").parquet(tmp)
+    src = [f for f in os.listdir(tmp) if f.endswith(".parquet")][0]
+    os.replace(os.path.join(tmp, src), os.path.join(folder, f"part-{i:04d}.parquet"))
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +57,7 @@ def test_current_and_counts_with_restart(spark, small):
     base = inputs.checkups(spark, small)
     run = tempfile.mkdtemp(prefix="run-")
     src, out = os.path.join(run, "in"), os.path.join(run, "out")
-    chunks = spread_into_files(base, src, 6, seed=3)
+    chunks = spread_into_files(base, 6, seed=3)
     for i, c in enumerate(chunks[:3]):
         write_chunk(spark, c, CHECKUP_SCHEMA, src, i)
     job = CurrentCheckups(spark, out)
@@ -73,7 +74,7 @@ def test_intake_lines_wait_for_late_headers(spark, small):
     lines = inputs.intake_lines(spark, small)
     run = tempfile.mkdtemp(prefix="run-")
     src, out = os.path.join(run, "in"), os.path.join(run, "out")
-    chunks = spread_into_files(lines, src, 4, seed=5, first=lambda p: p["line_no"] == 1)
+    chunks = spread_into_files(lines, 4, seed=5, late=F.col("line_no") == 1)
     for i, c in enumerate(chunks):
         write_chunk(spark, c, INTAKE_SCHEMA, src, i)
     job = IntakeStream(spark, out)
@@ -86,7 +87,7 @@ def test_run_metrics_ignore_repeated_deliveries(spark, small):
     log = inputs.score_log(spark, small)
     run = tempfile.mkdtemp(prefix="run-")
     src, out = os.path.join(run, "in"), os.path.join(run, "out")
-    chunks = spread_into_files(log.unionByName(log.limit(50)), src, 5, seed=9)
+    chunks = spread_into_files(log.unionByName(log.limit(50)), 5, seed=9)
     for i, c in enumerate(chunks):
         write_chunk(spark, c, SCORE_LOG_SCHEMA, src, i)
     job = RunMetrics(spark, out)
