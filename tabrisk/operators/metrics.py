@@ -26,15 +26,19 @@ ROWS_PER_BUCKET = 2_000_000
 BROADCAST_OFFSETS = 1_000_000
 
 
-def scored_rows(score_log: DataFrame) -> DataFrame:
-    """Logged scores usable for evaluation: copies removed, NULL label or probability left out.
+def scored_rows(score_log: DataFrame, key: Sequence[str] = ("run_id", "record_id")) -> DataFrame:
+    """Logged scores usable for evaluation: copies counted once, NULL label or probability left out.
 
-    score = P(class 1), the second element of the logged probability pair.
+    score = P(class 1), the second element of the logged probability pair. Rows equal in
+    `key` are copies of one delivery, so copies collapse with a hash aggregate on the key
+    after the probability array is reduced to its score: the shuffle carries two keys and
+    three doubles per row, and a run holding most rows still spreads over all tasks.
     """
-    return (
-        score_log.distinct()
-        .where(F.col("label").isNotNull() & F.col("probability").isNotNull())
-        .select("run_id", "record_id", "label", F.get("probability", 1).alias("score"), "prediction")
+    usable = score_log.where(F.col("label").isNotNull() & F.col("probability").isNotNull()).select(
+        *key, "label", F.get("probability", 1).alias("score"), "prediction"
+    )
+    return usable.groupBy(*key).agg(
+        F.max("label").alias("label"), F.max("score").alias("score"), F.max("prediction").alias("prediction")
     )
 
 
