@@ -19,16 +19,7 @@ from tabrisk.functions.units import (
 from tabrisk.operators import cleaning, quantiles, versions
 from tabrisk.operators.explore import class_counts_by_age, group_counts
 from tabrisk.plans import inputs
-from tabrisk.schema import (
-    CHECKUP_COLUMNS,
-    FILLED_PREPARED,
-    KEY,
-    LABEL,
-    RAW_COLUMNS,
-    RAW_FEATURES,
-    TRIMMED_PREPARED,
-    TRIMMED_RAW,
-)
+from tabrisk.schema import CHECKUP_COLUMNS, KEY, LABEL, RAW_COLUMNS, RAW_FEATURES, TRIMMED_RAW
 from tabrisk.session import materialize
 
 QUANTILE_PROBS = {"q_low": cleaning.LOW_Q, "q_high": cleaning.HIGH_Q}
@@ -164,8 +155,3 @@ def class_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current records per whole-year age and label, before any cleaning."""
     return class_counts_by_age(inputs.current_table(spark, data_dir))
 
-
-__all__ = [
-    "FILLED_PREPARED",
-    "TRIMMED_PREPARED",
-]

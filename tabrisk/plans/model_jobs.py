@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from tabrisk.operators import metrics
 from tabrisk.operators.cleaning import CleaningParams, apply_preparation
@@ -163,7 +163,7 @@ def compare_models_job(spark: SparkSession, data_dir: str, parallelism: int = 4)
         rows = list(pool.map(run, settings))
     schema = StructType([
         StructField("setting_id", IntegerType()), StructField("classifier", StringType()),
-        StructField("test_rows", __import__("pyspark.sql.types", fromlist=["LongType"]).LongType()),
+        StructField("test_rows", LongType()),
         *[StructField(c, DoubleType()) for c in EVAL_COLUMNS[3:]],
     ])
     return spark.createDataFrame([tuple(r) for r in rows], schema)

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabrisk.schema import EXPORT_FIELDS, RAW_TYPES
+from tabrisk.schema import CHECKUP_COLUMNS, EXPORT_FIELDS, RAW_TYPES
 
 # Headers broadcast to the line join up to this many files.
 BROADCAST_HEADERS = 200_000
@@ -51,11 +51,21 @@ def file_headers(lines: DataFrame) -> DataFrame:
         F.size(F.array_intersect("names", wanted)) == len(EXPORT_FIELDS)
     )
     positions = [F.array_position("names", F.lit(f)).cast("int").alias(f"pos_{f}") for f in EXPORT_FIELDS]
-    return head.select("source_file", "names", ok.alias("header_ok"), *positions)
+    return head.select(
+        "source_file", "names", F.array_join("names", ";").alias("header_text"),
+        ok.alias("header_ok"), *positions,
+    )
+
+
+def _canonical_text(line: Column) -> Column:
+    """A line normalised like a header, as one string: no byte-order mark or trailing CR,
+    spaces around ';' and at both ends removed, lower case."""
+    text = F.regexp_replace(_without_cr(line), r"^\x{FEFF}", "")
+    return F.lower(F.regexp_replace(F.trim(text), " *; *", ";"))
 
 
 def _field(name: str) -> Column:
-    return F.element_at(F.col("fields"), F.col(f"pos_{name}"))
+    return F.trim(F.element_at(F.col("fields"), F.col(f"pos_{name}")))
 
 
 def _int_ok(v: Column, dtype: str) -> Column:
@@ -75,8 +85,7 @@ def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFr
     side = F.broadcast(headers) if n_files <= BROADCAST_HEADERS else headers
     body = lines.join(side, "source_file", "left")
     stripped = _without_cr(F.col("line"))
-    fields = F.transform(F.split(stripped, ";", -1), lambda x: F.trim(x))
-    body = body.select("*", fields.alias("fields"))
+    body = body.select("*", F.split(stripped, ";", -1).alias("fields"))
 
     values = {f: _field(f) for f in EXPORT_FIELDS}
     empty = {f: F.coalesce(values[f] == F.lit(""), F.lit(False)) for f in EXPORT_FIELDS}
@@ -94,7 +103,7 @@ def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFr
 
     is_header = F.col("line_no") == 1
     blank = stripped.rlike(r"^\s*\z")
-    repeated_header = F.coalesce(_normalised_names(F.col("line")) == F.col("names"), F.lit(False))
+    repeated_header = F.coalesce(_canonical_text(F.col("line")) == F.col("header_text"), F.lit(False))
     reason = (
         F.when(is_header, F.lit(None))
         .when(F.col("names").isNull(), F.lit("file has no header line"))
@@ -163,8 +172,6 @@ def site_of(source_file: Column) -> Column:
 
 def as_checkup_rows(parsed: DataFrame) -> DataFrame:
     """Parsed rows in the check-up table layout; examined_at is unknown (NULL)."""
-    from tabrisk.schema import CHECKUP_COLUMNS
-
     with_site = parsed.select(
         "*", site_of(F.col("source_file")).alias("site_code"),
         F.lit(None).cast("timestamp").alias("examined_at"),

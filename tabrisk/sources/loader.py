@@ -32,10 +32,9 @@ class IntakeTable:
         self.quarantine_path = f"{self.root}/quarantine"
         self.ledger_path = f"{self.root}/ledger"
 
-    def _read(self, path: str, schema: str | None = None) -> DataFrame | None:
+    def _read(self, path: str) -> DataFrame | None:
         try:
-            reader = self.spark.read
-            return reader.parquet(path)
+            return self.spark.read.parquet(path)
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
                 return None

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabrisk.operators import metrics
 
-# Eight scored rows (score, label); prediction is score > 0.5.
+# Eight made-up scored rows (score, label); prediction is score > 0.5.
 EIGHT = [(0.9, 1.0), (0.8, 1.0), (0.8, 0.0), (0.6, 1.0), (0.5, 1.0), (0.4, 0.0), (0.4, 1.0), (0.1, 0.0)]
 
 

@@ -4,6 +4,9 @@ import math
 import os
 
 import pytest
+from pyspark.ml.classification import LinearSVC
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tabrisk.operators import metrics
@@ -79,6 +82,7 @@ def test_null_feature_fails_naming_it(spark):
 
 
 def test_one_class_training_is_refused(spark):
+    # Made-up rows that all carry the condition.
     df = spark.createDataFrame([(i, float(i), 1.0) for i in range(20)], "record_id long, age double, cardio double")
     with pytest.raises(ValueError):
         fit_classifier(df, ModelSetting("decision_tree"), features=["age"])
@@ -96,13 +100,10 @@ def test_rbf_svm_separates_a_disc(spark):
     train, test = df.where("side = 'train'"), df.where("side = 'test'")
     rbf = fit_classifier(train, ModelSetting("svm", c=10.0, seed=3), features=["x", "y"], rff_components=128)
     assert auc_of(rbf.score(test, keep=["cardio"])) > 0.95
-    from pyspark.ml.classification import LinearSVC
-    from pyspark.ml.feature import VectorAssembler
-
     vec = VectorAssembler(inputCols=["x", "y"], outputCol="features")
     lin = LinearSVC(labelCol="cardio", regParam=0.0001).fit(vec.transform(train))
     lin_scores = lin.transform(vec.transform(test)).select(
-        "cardio", F.get(__import__("pyspark.ml.functions", fromlist=["vector_to_array"]).vector_to_array("rawPrediction"), 1).alias("score"),
+        "cardio", F.get(vector_to_array("rawPrediction"), 1).alias("score"),
         F.lit(0.0).alias("prediction"),
     )
     assert abs(auc_of(lin_scores) - 0.5) < 0.1
