@@ -50,7 +50,11 @@ def file_headers(lines: DataFrame) -> DataFrame:
     ok = (F.size("names") == len(EXPORT_FIELDS)) & (
         F.size(F.array_intersect("names", wanted)) == len(EXPORT_FIELDS)
     )
-    positions = [F.array_position("names", F.lit(f)).cast("int").alias(f"pos_{f}") for f in EXPORT_FIELDS]
+    # 1-based position of each field in the header; NULL when the header lacks it.
+    positions = [
+        F.nullif(F.array_position("names", F.lit(f)).cast("int"), F.lit(0)).alias(f"pos_{f}")
+        for f in EXPORT_FIELDS
+    ]
     return head.select(
         "source_file", "names", F.array_join("names", ";").alias("header_text"),
         ok.alias("header_ok"), *positions,
@@ -64,20 +68,39 @@ def _canonical_text(line: Column) -> Column:
     return F.lower(F.regexp_replace(F.trim(text), " *; *", ";"))
 
 
-def _field(name: str) -> Column:
-    return F.trim(F.element_at(F.col("fields"), F.col(f"pos_{name}")))
-
-
 def _int_ok(v: Column, dtype: str) -> Column:
     return v.rlike(INT_PATTERN) & v.try_cast(dtype).isNotNull()
 
 
+def _value_ok(f: str, v: Column) -> Column:
+    """The field's text is acceptable: an integer id; other integers or a number, or empty."""
+    if f == "id":
+        return _int_ok(v, "bigint")
+    empty = v == F.lit("")
+    if f == "weight":
+        return empty | v.rlike(NUMBER_PATTERN) | v.rlike(NAN_PATTERN)
+    return empty | _int_ok(v, "int")
+
+
+def _typed(f: str, v: Column) -> Column:
+    present = F.when(v != F.lit(""), v)
+    if f == "id":
+        return present.try_cast("bigint")
+    if f == "weight":
+        return F.when(present.rlike(NAN_PATTERN), F.lit(float("nan"))).otherwise(present.try_cast("double"))
+    return present.try_cast(RAW_TYPES[f].simpleString())
+
+
 def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Every line with its status and, for valid lines, typed values.
 
     Columns: source_file, line_no, line, received_at, status ('header', 'valid',
     'skipped' or 'invalid'), reason (for invalid lines), and the 13 typed fields
     (id as record_id). Verbatim repeated lines are classified each time.
+
+    The work is staged in projections (field texts, then per-field checks, then the
+    status, then typed values) so each check runs once per line; a single projection
+    would re-evaluate the checks inside every typed column's condition.
     """
     if headers is None:
         headers = file_headers(lines)
@@ -85,56 +108,43 @@ def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFr
     side = F.broadcast(headers) if n_files <= BROADCAST_HEADERS else headers
     body = lines.join(side, "source_file", "left")
     stripped = _without_cr(F.col("line"))
-    body = body.select("*", F.split(stripped, ";", -1).alias("fields"))
-
-    values = {f: _field(f) for f in EXPORT_FIELDS}
-    empty = {f: F.coalesce(values[f] == F.lit(""), F.lit(False)) for f in EXPORT_FIELDS}
-    problems = []
-    for f in EXPORT_FIELDS:
-        v = values[f]
-        if f == "id":
-            ok = _int_ok(v, "bigint")
-        elif f == "weight":
-            ok = empty[f] | v.rlike(NUMBER_PATTERN) | v.rlike(NAN_PATTERN)
-        else:
-            ok = empty[f] | _int_ok(v, "int")
-        problems.append(F.when(~F.coalesce(ok, F.lit(False)), F.lit(f"bad {f}")))
-    field_problem = F.coalesce(*problems)
-
-    is_header = F.col("line_no") == 1
-    blank = stripped.rlike(r"^\s*\z")
-    repeated_header = F.coalesce(_canonical_text(F.col("line")) == F.col("header_text"), F.lit(False))
+    parts = F.split(stripped, ";", -1)
+    texts = body.select(
+        "source_file", "line_no", "line", "received_at", "header_ok",
+        F.col("names").isNull().alias("no_header"),
+        (F.col("line_no") == 1).alias("is_header"),
+        stripped.rlike(r"^\s*\z").alias("blank"),
+        F.coalesce(_canonical_text(F.col("line")) == F.col("header_text"), F.lit(False)).alias("repeat"),
+        F.size(parts).alias("n_fields"),
+        *[F.trim(F.try_element_at(parts, F.col(f"pos_{f}"))).alias(f"v_{f}") for f in EXPORT_FIELDS],
+    )
+    checked = texts.select(
+        "*", *[F.coalesce(_value_ok(f, F.col(f"v_{f}")), F.lit(False)).alias(f"ok_{f}") for f in EXPORT_FIELDS]
+    )
+    field_problem = F.coalesce(
+        *[F.when(~F.col(f"ok_{f}"), F.lit(f"bad {f}")) for f in EXPORT_FIELDS]
+    )
     reason = (
-        F.when(is_header, F.lit(None))
-        .when(F.col("names").isNull(), F.lit("file has no header line"))
+        F.when(F.col("is_header"), F.lit(None))
+        .when(F.col("no_header"), F.lit("file has no header line"))
         .when(~F.col("header_ok"), F.lit("header does not name each field once"))
-        .when(blank | repeated_header, F.lit(None))
-        .when(F.size("fields") != len(EXPORT_FIELDS), F.lit("wrong number of fields"))
+        .when(F.col("blank") | F.col("repeat"), F.lit(None))
+        .when(F.col("n_fields") != len(EXPORT_FIELDS), F.lit("wrong number of fields"))
         .otherwise(field_problem)
     )
     status = (
-        F.when(is_header, F.lit("header"))
-        .when(F.col("names").isNull() | ~F.col("header_ok"), F.lit("invalid"))
-        .when(blank | repeated_header, F.lit("skipped"))
-        .when(reason.isNotNull(), F.lit("invalid"))
+        F.when(F.col("is_header"), F.lit("header"))
+        .when(F.col("no_header") | ~F.col("header_ok"), F.lit("invalid"))
+        .when(F.col("blank") | F.col("repeat"), F.lit("skipped"))
+        .when(F.col("reason").isNotNull(), F.lit("invalid"))
         .otherwise(F.lit("valid"))
     )
-
-    def typed(f: str) -> Column:
-        v = F.when(~empty[f], values[f])
-        if f == "id":
-            return v.try_cast("bigint").alias("record_id")
-        if f == "weight":
-            return F.when(v.rlike(NAN_PATTERN), F.lit(float("nan"))).otherwise(
-                v.try_cast("double")
-            ).alias("weight")
-        return v.try_cast(RAW_TYPES[f].simpleString()).alias(f)
-
-    valid = status == F.lit("valid")
-    return body.select(
-        "source_file", "line_no", "line", "received_at",
-        status.alias("status"), reason.alias("reason"),
-        *[F.when(valid, typed(f)).alias("record_id" if f == "id" else f) for f in EXPORT_FIELDS],
+    judged = checked.select("*", reason.alias("reason")).select("*", status.alias("status"))
+    valid = F.col("status") == F.lit("valid")
+    return judged.select(
+        "source_file", "line_no", "line", "received_at", "status", "reason",
+        *[F.when(valid, _typed(f, F.col(f"v_{f}"))).alias("record_id" if f == "id" else f)
+          for f in EXPORT_FIELDS],
     )
 
 
