@@ -146,16 +146,27 @@ def _subset_strategy(max_features: str | None, default: str) -> str:
     return {"auto": "sqrt", "none": "all"}.get(v, v)
 
 
+def _split_limits(setting: ModelSetting) -> dict[str, float]:
+    """Minimum information gain and minimum node size, when the setting gives them.
+
+    A minimum fraction f of rows needed to split a node becomes a minimum weight
+    fraction f / 2 for each child: a node of at least f * n rows may then split.
+    """
+    out: dict[str, float] = {}
+    if setting.min_info_gain is not None:
+        out["minInfoGain"] = float(setting.min_info_gain)
+    if setting.min_samples_split is not None:
+        out["minWeightFractionPerNode"] = min(setting.min_samples_split / 2.0, 0.4999)
+    return out
+
+
 def build_estimator(setting: ModelSetting, features_col: str = "features", label: str = LABEL):
     """The Spark ML estimator of a tree-based setting, every given parameter applied."""
     common = dict(featuresCol=features_col, labelCol=label, seed=setting.effective_seed)
     if setting.kind == "decision_tree":
         depth = setting.max_depth if setting.max_depth is not None else 5
         impurity = (setting.criterion or "gini").strip().lower()
-        extra = {}
-        if setting.min_samples_split is not None:
-            # A node of at least f * n rows may split: each child then needs >= f/2 of the weight.
-            extra["minWeightFractionPerNode"] = min(setting.min_samples_split / 2.0, 0.4999)
+        extra = _split_limits(setting)
         strategy = _subset_strategy(setting.max_features, "all")
         if strategy == "all":
             return DecisionTreeClassifier(maxDepth=depth, impurity=impurity, **extra, **common)
@@ -168,15 +179,18 @@ def build_estimator(setting: ModelSetting, features_col: str = "features", label
             maxDepth=setting.max_depth if setting.max_depth is not None else 5,
             impurity=(setting.criterion or "gini").strip().lower(),
             featureSubsetStrategy=_subset_strategy(setting.max_features, "sqrt"),
-            minInfoGain=setting.min_info_gain if setting.min_info_gain is not None else 0.0,
+            **_split_limits(setting),
             **common,
         )
     if setting.kind == "gradient_boosting":
+        # Boosted trees fit regression trees to gradients, so `criterion` does not apply.
         return GBTClassifier(
             maxIter=setting.n_estimators if setting.n_estimators is not None else 90,
             maxDepth=setting.max_depth if setting.max_depth is not None else 3,
             stepSize=setting.learning_rate if setting.learning_rate is not None else 0.1,
+            featureSubsetStrategy=_subset_strategy(setting.max_features, "all"),
             lossType="logistic",
+            **_split_limits(setting),
             **common,
         )
     raise InvalidSetting(f"classifier: {setting.kind} has no tree estimator")

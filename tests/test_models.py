@@ -47,13 +47,17 @@ def test_settings_validation():
             ModelSetting.from_row(row)
 
 
-def test_parameters_reach_estimators():
+def test_parameters_reach_estimators(spark):
     rf = build_estimator(ModelSetting("random_forest", num_trees=17, max_depth=7, criterion="entropy",
-                                      max_features="log2", min_info_gain=0.25, seed=5))
+                                      max_features="log2", min_info_gain=0.25, min_samples_split=0.3,
+                                      seed=5))
     assert (rf.getNumTrees(), rf.getMaxDepth(), rf.getImpurity(), rf.getFeatureSubsetStrategy(),
-            rf.getMinInfoGain(), rf.getSeed()) == (17, 7, "entropy", "log2", 0.25, 5)
-    gb = build_estimator(ModelSetting("gradient_boosting", n_estimators=33, max_depth=4, learning_rate=0.05))
-    assert (gb.getMaxIter(), gb.getMaxDepth(), gb.getStepSize()) == (33, 4, 0.05)
+            rf.getMinInfoGain(), rf.getMinWeightFractionPerNode(), rf.getSeed()) == (
+        17, 7, "entropy", "log2", 0.25, 0.15, 5)
+    gb = build_estimator(ModelSetting("gradient_boosting", n_estimators=33, max_depth=4, learning_rate=0.05,
+                                      max_features="sqrt", min_info_gain=0.01))
+    assert (gb.getMaxIter(), gb.getMaxDepth(), gb.getStepSize(), gb.getFeatureSubsetStrategy(),
+            gb.getMinInfoGain()) == (33, 4, 0.05, "sqrt", 0.01)
     dt = build_estimator(ModelSetting("decision_tree", max_depth=9, criterion="entropy", min_samples_split=0.4))
     assert (dt.getMaxDepth(), dt.getImpurity(), dt.getMinWeightFractionPerNode()) == (9, "entropy", 0.2)
     sub = build_estimator(ModelSetting("decision_tree", max_features="auto"))
