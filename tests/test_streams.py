@@ -100,3 +100,32 @@ def test_run_metrics_ignore_repeated_deliveries(spark, small):
     for k in g:
         for a, b in zip(g[k], w[k]):
             assert (a is None and b is None) or abs(a - b) < 1e-12
+
+
+class FailingOnce(IntakeStream):
+    """Fails inside micro-batch 1 after writing its rows, the first time only."""
+
+    failed = False
+
+    def process(self, batch, batch_id):
+        if batch_id == 1 and not FailingOnce.failed:
+            # A partial write, as a crash mid-batch would leave behind.
+            self.rows.write(batch.limit(3), batch_id)
+            FailingOnce.failed = True
+            raise RuntimeError("stopped inside a micro-batch")
+        super().process(batch, batch_id)
+
+
+def test_stop_inside_a_batch_then_restart(spark, small):
+    lines = inputs.intake_lines(spark, small)
+    run = tempfile.mkdtemp(prefix="run-")
+    src, out = os.path.join(run, "in"), os.path.join(run, "out")
+    for i, c in enumerate(spread_into_files(lines, 3, seed=11)):
+        write_chunk(spark, c, INTAKE_SCHEMA, src, i)
+    checkpoint = os.path.join(out, "_ck")
+    with pytest.raises(Exception):
+        FailingOnce(spark, out).run(table_stream(spark, src, INTAKE_SCHEMA, files_per_trigger=1), checkpoint)
+    job = IntakeStream(spark, out)
+    job.run(table_stream(spark, src, INTAKE_SCHEMA, files_per_trigger=1), checkpoint)
+    want = intake.valid_rows(intake.classify_lines(lines))
+    assert rows_of(job.valid_rows()) == rows_of(want)
