@@ -86,7 +86,7 @@ def fit_cleaning(
     exact: bool = True,
     low_q: float = LOW_Q,
     high_q: float = HIGH_Q,
-    median_error: float = 0.001,
+    median_error: float = 0.0005,
     bound_error: float = 0.005,
 ) -> CleaningParams:
     """Fit fill values (lower medians) and trimming bounds on `df`.
@@ -175,7 +175,7 @@ def range_filter(df: DataFrame, ranges: Mapping[str, tuple[float, float]]) -> Da
 
 
 def impute_median(
-    df: DataFrame, columns: Sequence[str], exact: bool = True, relative_error: float = 0.001
+    df: DataFrame, columns: Sequence[str], exact: bool = True, relative_error: float = 0.0005
 ) -> DataFrame:
     """Fill NULL/NaN of `columns` with each column's lower median; other columns untouched.
 
@@ -271,7 +271,7 @@ def prepare_patients(
     current: DataFrame,
     exact: bool = True,
     trim_every_column: bool = False,
-    median_error: float = 0.001,
+    median_error: float = 0.0005,
     bound_error: float = 0.005,
 ) -> tuple[DataFrame, CleaningParams]:
     """Current check-ups to the model-ready table, plus the fitted cleaning parameters.
