@@ -109,10 +109,16 @@ def fit_cleaning(
         bounds = quantiles_from_counts(
             moved.where(F.col("column_name").isin(trim_columns)),
             {"q_low": low_q, "q_high": high_q},
+            with_missing=False,
         )
         bounds = bounds.select("column_name", "n", "q_low", "q_high")
-        # One query: the histogram exchange is shared by the fills and the bounds.
-        rows = fills.join(bounds, "column_name", "full").collect()
+        if fill_columns and trim_columns:
+            # One query: the histogram exchange is shared by the fills and the bounds.
+            rows = fills.join(bounds, "column_name", "full").collect()
+        elif fill_columns:
+            rows = fills.collect()
+        else:
+            rows = bounds.collect()
         got = {r["column_name"]: r for r in rows}
         for c in fill_columns:
             params.fills[c] = _require_values(c, got[c]["fill"] if c in got else None)

@@ -41,12 +41,14 @@ def _rank_target(q: float, total):
     return F.ceil(F.lit(Decimal(repr(float(q)))) * total.cast("decimal(20,0)"))
 
 
-def quantiles_from_counts(counts: DataFrame, probs: Mapping[str, float]) -> DataFrame:
+def quantiles_from_counts(counts: DataFrame, probs: Mapping[str, float],
+                          with_missing: bool = True) -> DataFrame:
     """Exact lower quantiles from a value histogram.
 
     For each column and each (name, q) in `probs`: the smallest value v such that at
     least a fraction q of the column's non-missing values are <= v. NULL for a column
-    with no value. Returns (column_name, n, missing, <name>...).
+    with no value. Returns (column_name, n, missing, <name>...); without `with_missing`,
+    only columns with a value appear and `missing` is left out.
     """
     present = counts.where(F.col("value").isNotNull())
     per_column = Window.partitionBy("column_name")
@@ -62,6 +64,8 @@ def quantiles_from_counts(counts: DataFrame, probs: Mapping[str, float]) -> Data
         for name, q in probs.items()
     ]
     found = ranked.groupBy("column_name").agg(F.max("total").alias("n"), *picks)
+    if not with_missing:
+        return found.select("column_name", F.col("n").cast("long").alias("n"), *[F.col(name) for name in probs])
     missing = (
         counts.groupBy("column_name")
         .agg(F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("missing"))
