@@ -95,7 +95,7 @@ def fit_cleaning(
     all taken from the same untrimmed table. Exact mode reads the rows once (one value
     histogram serves medians and filled bounds); approximate mode runs one sketch
     aggregate for the medians and one for the bounds, with the stated rank errors.
-    Only the per-column results (a few numbers) reach the driver.
+    Only the per-column results (a few numbers) reach the Spark driver.
     """
     fill_columns = list(fill_columns)
     trim_columns = list(trim_columns)

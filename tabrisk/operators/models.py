@@ -1,7 +1,7 @@
 """Binary classifiers on the prepared features: settings, fitting, scoring, importances.
 
 Trees, forests and boosted trees are Spark ML estimators, fitted distributedly
-(executors aggregate split statistics; only the model reaches the driver). The
+(executors aggregate split statistics; only the model reaches the Spark driver). The
 RBF-kernel SVM has no Spark estimator, so it is approximated: features are min-max
 scaled with training statistics, mapped through random Fourier features
 (Rahimi and Recht, 2007) written as column expressions, and fed to `LinearSVC`.

@@ -1,4 +1,4 @@
-"""Regression tests for behaviour that differs from a naive reading of the original app."""
+"""Regression tests for deliberate behaviour: profile units, sweeps, untrimmed flags, column order."""
 
 import os
 
