@@ -149,7 +149,7 @@ def _valid_settings(spark: SparkSession, data_dir: str, kinds=None) -> list[tupl
     return out
 
 
-def compare_models_job(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
+def compare_models_job(spark: SparkSession, data_dir: str, parallelism: int = 8) -> DataFrame:
     """Held-out metrics of every valid setting, all on one shared split."""
     split, _ = split_prepared(spark, data_dir)
     settings = _valid_settings(spark, data_dir)
@@ -169,7 +169,7 @@ def compare_models_job(spark: SparkSession, data_dir: str, parallelism: int = 4)
     return spark.createDataFrame([tuple(r) for r in rows], schema)
 
 
-def importances_by_model_job(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
+def importances_by_model_job(spark: SparkSession, data_dir: str, parallelism: int = 8) -> DataFrame:
     """Importances of every valid tree-based setting, fitted on the shared training side."""
     split, _ = split_prepared(spark, data_dir)
     train = split.where(F.col("side") == "train")
