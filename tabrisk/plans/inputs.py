@@ -65,7 +65,12 @@ def _reuse(spark: SparkSession, key: tuple, build):
     hit = _WRITTEN.get(full)
     if hit is not None:
         path, extra = hit
-        return spark.read.parquet(path), extra
+        try:
+            return spark.read.parquet(path), extra
+        except Exception as err:
+            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+                raise
+            del _WRITTEN[full]
     df, extra = build()
     path = new_table_path(spark, key[0])
     written = write_and_reload(df, path)
