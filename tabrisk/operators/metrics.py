@@ -242,3 +242,15 @@ def metrics_table(scored: DataFrame, group: Sequence[str] = ("run_id",),
 def _small(df: DataFrame) -> bool:
     """Per-group totals have one row per group; broadcast them unless groups are many."""
     return df.count() <= BROADCAST_OFFSETS
+
+
+def calibration(scored: DataFrame, group: Sequence[str] = ("run_id",), bins: int = 10) -> DataFrame:
+    """Per group and equal-width score bin of [0, 1]: rows, mean predicted probability and
+    observed positive rate. A score of exactly 1 falls in the last bin; bins without rows
+    are absent."""
+    b = F.least(F.floor(F.col("score") * F.lit(bins)).cast("int"), F.lit(bins - 1))
+    return scored.select(*group, b.alias("bin"), "score", "label").groupBy(*group, "bin").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("score").alias("mean_score"),
+        F.avg("label").alias("observed_rate"),
+    )
