@@ -55,3 +55,12 @@ def cohort_category_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def joint_distribution_job(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     return explore.joint_distribution(_prepared(spark, data_dir), "bmi", "mean_ap", bins)
+
+
+def feature_drift_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per examination month: prepared rows, positive rate and mean of each feature, to see
+    whether the population shifts between months."""
+    current = inputs.current_table(spark, data_dir)
+    return explore.monthly_feature_means(
+        _prepared(spark, data_dir), current.select(KEY, "examined_at"), KEY, "examined_at"
+    )
