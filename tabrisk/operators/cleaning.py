@@ -37,6 +37,7 @@ from tabrisk.schema import (
     RAW_COLUMNS,
     TRIMMED_PREPARED,
 )
+from tabrisk.session import materialize
 
 LOW_Q = 0.025
 HIGH_Q = 0.975
@@ -215,6 +216,7 @@ def trim_until_stable(
     low_q: float = LOW_Q,
     high_q: float = HIGH_Q,
     max_passes: int = 100_000,
+    rewrite_every: int = 8,
 ) -> tuple[DataFrame, int]:
     """Trim on exact quantile bounds, recomputed on the survivors, until a pass removes nothing.
 
@@ -223,12 +225,15 @@ def trim_until_stable(
     the k bound boxes, so each pass is a single aggregate over `df` through one literal
     range filter. A pass's row count comes from the next fit's histogram (after the
     first pass every surviving row has all listed columns present), so a pass costs
-    one job.
+    one job. Every `rewrite_every` passes the survivors are written out and later passes
+    read that smaller table; boxes only narrow, so this changes no result.
     """
     columns = list(columns)
     box: dict[str, tuple[float, float]] = {}
     prev_rows = df.count()
     for k in range(1, max_passes + 2):
+        if box and rewrite_every and k % rewrite_every == 0:
+            df = materialize(range_filter(df, box), "trim_survivors")
         state = range_filter(df, box) if box else df
         fitted = fit_cleaning(state, [], columns, exact=True, low_q=low_q, high_q=high_q)
         rows = min(fitted.counts[c] for c in columns)
