@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabrisk.llm.bpe import token_digests
 from tabrisk.llm.decontamination import contaminated_documents
+from tabrisk.llm.html_text import page_texts
+from tabrisk.llm.language import document_languages
+from tabrisk.llm.quality import quality_verdicts
 from tabrisk.llm.secrets import secret_report
 from tabrisk.llm.simhash import fingerprint_components
 from tabrisk.llm.toxicity import toxicity_scores
@@ -26,6 +29,21 @@ def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return fingerprint_components(read_table(spark, data_dir, "documents"))
 
 
+def languages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from the labelled ones."""
+    return document_languages(read_table(spark, data_dir, "documents"))
+
+
+def page_texts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without menus, adverts and markup."""
+    return page_texts(read_table(spark, data_dir, "pages"))
+
+
+def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repetition counts of every document, and whether it is good enough to keep."""
+    return quality_verdicts(read_table(spark, data_dir, "documents"))
+
+
 def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from the labelled ones."""
     return toxicity_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
