@@ -28,8 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Cached words and transitions per task; beyond these the caches start afresh.
-WORD_CACHE = 400_000
-ARC_CACHE = 2_000_000
+WORD_CACHE = 120_000
+ARC_CACHE = 400_000
 
 
 def byte_symbols() -> dict[int, str]:
