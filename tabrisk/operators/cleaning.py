@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -215,7 +216,6 @@ def trim_until_stable(
     columns: Sequence[str],
     low_q: float = LOW_Q,
     high_q: float = HIGH_Q,
-    max_passes: int = 100_000,
     rewrite_every: int = 8,
 ) -> tuple[DataFrame, int]:
     """Trim on exact quantile bounds, recomputed on the survivors, until a pass removes nothing.
@@ -231,7 +231,7 @@ def trim_until_stable(
     columns = list(columns)
     box: dict[str, tuple[float, float]] = {}
     prev_rows = df.count()
-    for k in range(1, max_passes + 2):
+    for k in count(1):  # each pass but the last removes a row, so this ends
         if box and rewrite_every and k % rewrite_every == 0:
             df = materialize(range_filter(df, box), "trim_survivors")
         state = range_filter(df, box) if box else df
@@ -247,7 +247,6 @@ def trim_until_stable(
             lo, hi = fitted.bounds[c]
             old = box.get(c)
             box[c] = (lo, hi) if old is None else (max(old[0], lo), min(old[1], hi))
-    raise RuntimeError(f"trimming did not settle within {max_passes} passes")
 
 
 def convert_units(df: DataFrame) -> DataFrame:

@@ -26,11 +26,13 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import DenseVector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from tabrisk.schema import FEATURES, KEY, LABEL
+from tabrisk.session import new_table_path
 
 KINDS = ("decision_tree", "random_forest", "gradient_boosting", "svm")
 # Classifier names as users type them (compared trimmed and lower-cased), and their kind.
@@ -42,7 +44,7 @@ KIND_NAMES = {
 }
 DEFAULT_SEED = 42
 # Rows per partition when training data is laid out deterministically before a fit.
-FIT_ROWS_PER_PARTITION = 500_000
+FIT_ROWS_PER_PARTITION = 25_000
 
 
 def classifier_kind(name: Column) -> Column:
@@ -147,17 +149,12 @@ def _subset_strategy(max_features: str | None, default: str) -> str:
 
 
 def _split_limits(setting: ModelSetting) -> dict[str, float]:
-    """Minimum information gain and minimum node size, when the setting gives them.
+    """Minimum information gain, when the setting gives it.
 
-    A minimum fraction f of rows needed to split a node becomes a minimum weight
-    fraction f / 2 for each child: a node of at least f * n rows may then split.
+    The minimum share of rows that a node needs to be split has no counterpart among the
+    estimators' parameters; `limit_node_size` applies it to the grown trees.
     """
-    out: dict[str, float] = {}
-    if setting.min_info_gain is not None:
-        out["minInfoGain"] = float(setting.min_info_gain)
-    if setting.min_samples_split is not None:
-        out["minWeightFractionPerNode"] = min(setting.min_samples_split / 2.0, 0.4999)
-    return out
+    return {} if setting.min_info_gain is None else {"minInfoGain": float(setting.min_info_gain)}
 
 
 def build_estimator(setting: ModelSetting, features_col: str = "features", label: str = LABEL):
@@ -196,6 +193,63 @@ def build_estimator(setting: ModelSetting, features_col: str = "features", label
     raise InvalidSetting(f"classifier: {setting.kind} has no tree estimator")
 
 
+@dataclass
+class SizeLimitedTrees:
+    """Trees in which a node with fewer training rows than `least` is a leaf.
+
+    `trees` holds the nodes of each tree by number, as a saved Spark model lists them. Scores
+    are the mean of the class shares in the leaves a row falls into.
+    """
+
+    trees: list[dict[int, Any]]
+    least: float
+    features: int
+
+    def _is_leaf(self, node: Any) -> bool:
+        return node["leftChild"] < 0 or node["rawCount"] < self.least
+
+    def _share(self, tree: dict[int, Any], number: int, values: Column) -> Column:
+        """Share of class 1 in the leaf that `values` lead to, as one expression."""
+        node = tree[number]
+        if self._is_leaf(node):
+            return F.lit(node["impurityStats"][1] / sum(node["impurityStats"]))
+        split = node["split"]
+        goes_left = values[split["featureIndex"]] <= F.lit(split["leftCategoriesOrThreshold"][0])
+        left, right = (self._share(tree, node[side], values) for side in ("leftChild", "rightChild"))
+        return F.when(goes_left, left).otherwise(right)
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        shares = [self._share(tree, 0, F.col("_values")) for tree in self.trees]
+        chance = sum(shares[1:], shares[0]) / len(shares)
+        out = df.withColumn("_values", vector_to_array("features")).withColumn("_chance", chance)
+        vector = array_to_vector(F.array(1 - F.col("_chance"), F.col("_chance")))
+        return out.withColumn("probability", vector).drop("_values", "_chance")
+
+    @property
+    def featureImportances(self) -> DenseVector:
+        """Impurity reduction by feature over the nodes that are split, averaged over trees."""
+        total = np.zeros(self.features)
+        for tree in self.trees:
+            own, waiting = np.zeros(self.features), [0]
+            while waiting:
+                node = tree[waiting.pop()]
+                if not self._is_leaf(node):
+                    own[node["split"]["featureIndex"]] += node["gain"] * node["rawCount"]
+                    waiting += [node["leftChild"], node["rightChild"]]
+            total += own / own.sum() if own.sum() > 0 else own
+        return DenseVector(total / len(self.trees))
+
+
+def limit_node_size(model: Any, share: float, rows: int, spark: SparkSession) -> SizeLimitedTrees:
+    """The trees of a fitted tree or forest, where only nodes with `share` of the rows are split."""
+    trees = []
+    for tree in getattr(model, "trees", None) or [model]:
+        path = new_table_path(spark, "tree")
+        tree.save(path)
+        trees.append({r["id"]: r for r in spark.read.parquet(f"{path}/data").collect()})
+    return SizeLimitedTrees(trees, share * rows, model.numFeatures)
+
+
 def deterministic_layout(df: DataFrame, key: str = KEY, rows: int | None = None) -> DataFrame:
     """Hash-partition by key into a row-count-derived number of partitions, sorted by key.
 
@@ -305,6 +359,8 @@ def fit_classifier(
         return FittedClassifier("svm", model, features, rff=rff, setting=setting)
     est = build_estimator(setting, label=label)
     model = est.fit(_assembler(features).transform(laid_out))
+    if setting.min_samples_split is not None and setting.kind != "gradient_boosting":
+        model = limit_node_size(model, setting.min_samples_split, stats["n"], train.sparkSession)
     return FittedClassifier(setting.kind, model, features, setting=setting)
 
 

@@ -1,8 +1,7 @@
 """What-if scenarios: every profile crossed with every value of a sweep grid.
 
-The grid of one sweep is a small, fixed table (a few dozen values), so it is
-broadcast to a nested-loop join with the profiles after its size is checked; the
-profiles are never shuffled. Derived measures are recomputed from the changed fields.
+The result holds every pair of profile and value by definition. Spark picks the side it
+sends around by size; for the usual grids of a few dozen values that is the grid. Derived measures are recomputed from the changed fields.
 """
 
 from __future__ import annotations
@@ -15,8 +14,6 @@ from tabrisk.schema import FEATURES
 
 # Columns a sweep may change, in prepared units.
 SWEEPABLE = ["age", "weight", "ap_hi", "ap_lo", "cholesterol", "gluc", "smoke", "alco", "active"]
-# Largest sweep grid broadcast to the profiles.
-MAX_GRID_VALUES = 100_000
 
 
 def expand_scenarios(prepared_profiles: DataFrame, values: DataFrame, key: str = "profile_id") -> DataFrame:
@@ -26,11 +23,7 @@ def expand_scenarios(prepared_profiles: DataFrame, values: DataFrame, key: str =
     `prepared_profiles` holds the prepared features plus weight, height_m, ap_hi and ap_lo;
     `values` holds (column_name, mode, value) of one grid.
     """
-    n = values.count()
-    if n > MAX_GRID_VALUES:
-        raise ValueError(f"sweep grid has {n} values; at most {MAX_GRID_VALUES} are expanded")
-    grid = F.broadcast(values.select("column_name", "mode", "value"))
-    crossed = prepared_profiles.crossJoin(grid)
+    crossed = prepared_profiles.crossJoin(values.select("column_name", "mode", "value"))
     types = {f.name: f.dataType for f in prepared_profiles.schema.fields}
     cols = {}
     for c in SWEEPABLE:

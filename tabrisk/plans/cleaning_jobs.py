@@ -105,7 +105,7 @@ def approx_trim_outliers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return trim_outliers_job(spark, data_dir, exact=False)
 
 
-def trim_until_stable_job(spark: SparkSession, data_dir: str, max_passes: int = 100_000) -> DataFrame:
+def trim_until_stable_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat exact trimming, with bounds recomputed on each pass's survivors, until stable.
 
     Every pass is a box filter on the same five columns, so the survivors of k passes
@@ -115,7 +115,7 @@ def trim_until_stable_job(spark: SparkSession, data_dir: str, max_passes: int =
     """
     cur = inputs.current_table(spark, data_dir)
     narrow = materialize(cur.select(KEY, *TRIMMED_RAW), "trim_input")
-    survivors, passes = cleaning.trim_until_stable(narrow, TRIMMED_RAW, max_passes=max_passes)
+    survivors, passes = cleaning.trim_until_stable(narrow, TRIMMED_RAW)
     return survivors.select(KEY, F.lit(passes).cast("int").alias("passes"))
 
 

@@ -19,12 +19,14 @@ def read_patient_csv(spark: SparkSession, path: str, schema: StructType = EXPORT
     """Export files under `path` as typed rows, `id` renamed to record_id.
 
     The schema is declared, never inferred, so reading costs one pass and types do not
-    depend on the data. Malformed lines fail the read (FAILFAST); files that need line-level
+    depend on the data. A header that names other fields, or the same in another order, is an
+    error. Malformed lines fail the read (FAILFAST); files that need line-level
     quarantine go through `tabrisk.sources.intake` instead.
     """
     df = (
         spark.read.option("header", True)
         .option("sep", sep)
+        .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .option("nanValue", "NaN")
         .schema(schema)

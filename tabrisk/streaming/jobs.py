@@ -16,7 +16,11 @@ from tabrisk.streaming.scoring import IntakeScoring, RunMetrics
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str, schema):
-    return table_stream(spark, data_dir, schema, glob=f"{name}.parquet")
+    """The table's files as a stream, be it one file or a folder of them.
+
+    Given as a pattern, the path may be either; a plain path would have to be a folder.
+    """
+    return table_stream(spark, f"{data_dir.rstrip('/')}/{name}[.]parquet", schema)
 
 
 def stream_ingest_checkups_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ from tests.conftest import data_root
 
 
 def profile(spark):
-    # A made-up profile: 40 years (14,610 days), 163 cm, 90 kg, 135/85 mmHg.
-    row = (1, 14610, 1, 163, 90.0, 135, 85, 1, 1, 0, 1, 0)
+    # A made-up profile: 52 years (18,993 days), 171 cm, 78.5 kg, 128/82 mmHg.
+    row = (7, 18993, 2, 171, 78.5, 128, 82, 2, 1, 1, 0, 1)
     schema = "profile_id long, " + ", ".join(
         f"{c} {'double' if c == 'weight' else 'int'}" for c in RAW_FEATURES
     )
@@ -24,10 +24,10 @@ def profile(spark):
 
 def test_profile_bmi_uses_metres(spark):
     prepared = derive_measures(convert_units(profile(spark))).first()
-    assert prepared.age == 40.0
-    assert abs(prepared.bmi - 90.0 / (1.63 * 1.63)) < 1e-12
-    assert abs(prepared.bmi - 33.874) < 1e-3
-    assert abs(prepared.mean_ap - 101.6667) < 1e-3
+    assert prepared.age == 52.0
+    assert abs(prepared.bmi - 78.5 / (1.71 * 1.71)) < 1e-12
+    assert abs(prepared.bmi - 26.846) < 1e-3
+    assert abs(prepared.mean_ap - 97.3333) < 1e-3
 
 
 def test_sweep_keeps_measures_and_moves_age(spark):
@@ -36,8 +36,8 @@ def test_sweep_keeps_measures_and_moves_age(spark):
     grid = spark.createDataFrame([("age", "offset", float(v)) for v in range(26)],
                                  "column_name string, mode string, value double")
     rows = expand_scenarios(prepared, grid).collect()
-    assert sorted(r.age for r in rows) == [40.0 + v for v in range(26)]
-    assert all(abs(r.bmi - 33.874) < 1e-3 for r in rows)
+    assert sorted(r.age for r in rows) == [52.0 + v for v in range(26)]
+    assert all(abs(r.bmi - 26.846) < 1e-3 for r in rows)
 
 
 def test_rare_flag_survives_preparation(spark):

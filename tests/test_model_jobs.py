@@ -49,3 +49,9 @@ def test_train_and_evaluate_row(spark, folder):
     # This setting asks for a minimum information gain of 0.27; no split here gains that
     # much, so every tree is a single leaf and the scores carry no ranking.
     assert row.auc == 0.5
+
+
+@pytest.mark.parametrize("setting_id", [1, 21])
+def test_trees_with_a_node_minimum_still_rank_patients(spark, setting_id):
+    folder = os.path.join(data_root(), "sf0.01")
+    assert MJ.train_and_evaluate_job(spark, folder, setting_id=setting_id).first().auc > 0.65

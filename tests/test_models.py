@@ -49,21 +49,34 @@ def test_settings_validation():
 
 def test_parameters_reach_estimators(spark):
     rf = build_estimator(ModelSetting("random_forest", num_trees=17, max_depth=7, criterion="entropy",
-                                      max_features="log2", min_info_gain=0.25, min_samples_split=0.3,
+                                      max_features="log2", min_info_gain=0.25,
                                       seed=5))
     assert (rf.getNumTrees(), rf.getMaxDepth(), rf.getImpurity(), rf.getFeatureSubsetStrategy(),
-            rf.getMinInfoGain(), rf.getMinWeightFractionPerNode(), rf.getSeed()) == (
-        17, 7, "entropy", "log2", 0.25, 0.15, 5)
+            rf.getMinInfoGain(), rf.getSeed()) == (
+        17, 7, "entropy", "log2", 0.25, 5)
     gb = build_estimator(ModelSetting("gradient_boosting", n_estimators=33, max_depth=4, learning_rate=0.05,
                                       max_features="sqrt", min_info_gain=0.01))
     assert (gb.getMaxIter(), gb.getMaxDepth(), gb.getStepSize(), gb.getFeatureSubsetStrategy(),
             gb.getMinInfoGain()) == (33, 4, 0.05, "sqrt", 0.01)
-    dt = build_estimator(ModelSetting("decision_tree", max_depth=9, criterion="entropy", min_samples_split=0.4))
-    assert (dt.getMaxDepth(), dt.getImpurity(), dt.getMinWeightFractionPerNode()) == (9, "entropy", 0.2)
+    dt = build_estimator(ModelSetting("decision_tree", max_depth=9, criterion="entropy"))
+    assert (dt.getMaxDepth(), dt.getImpurity()) == (9, "entropy")
     sub = build_estimator(ModelSetting("decision_tree", max_features="auto"))
     assert sub.getNumTrees() == 1 and not sub.getBootstrap() and sub.getFeatureSubsetStrategy() == "sqrt"
 
 
+@pytest.mark.parametrize("share, leaves", [(0.39, 3), (0.41, 2)])
+def test_only_large_enough_nodes_are_split(spark, share, leaves):
+    # 60 rows have x = 0 and no label; of the 40 others, half have x = 1 and most of those with
+    # x = 2 have no label either. So the first split leaves a node of 40 rows to be split again.
+    rows = [(i, 0.0 if i < 60 else 1.0 if i < 80 else 2.0, float(60 <= i < 88)) for i in range(100)]
+    train = spark.createDataFrame(rows, "k int, x double, y double")
+    setting = ModelSetting("decision_tree", max_depth=4, min_samples_split=share)
+    fitted = fit_classifier(train, setting, features=["x"], label="y", key="k")
+    scores = {r.k: r.score for r in fitted.score(train, key="k").collect()}
+    assert len(set(scores.values())) == leaves
+    assert fitted.importances() == [("x", 1.0)]
+
+
 def test_forest_quality_repeatability_and_importances(spark, split):
     train = split.where("side = 'train'")
     test = split.where("side = 'test'")

@@ -129,3 +129,14 @@ def test_stop_inside_a_batch_then_restart(spark, small):
     job.run(table_stream(spark, src, INTAKE_SCHEMA, files_per_trigger=1), checkpoint)
     want = intake.valid_rows(intake.classify_lines(lines))
     assert rows_of(job.valid_rows()) == rows_of(want)
+
+
+def test_jobs_read_tables_of_one_file_and_of_many(spark, small_dir, tmp_path):
+    from tabrisk.plans import cleaning_jobs
+    from tabrisk.streaming import jobs
+
+    table = spark.read.parquet(os.path.join(small_dir, "checkups.parquet"))
+    table.repartition(5).write.parquet(f"{tmp_path}/checkups.parquet")
+    want = rows_of(cleaning_jobs.current_checkups(spark, small_dir))
+    assert rows_of(jobs.stream_current_checkups_job(spark, small_dir)) == want
+    assert rows_of(jobs.stream_current_checkups_job(spark, str(tmp_path))) == want
