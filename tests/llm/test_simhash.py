@@ -69,8 +69,6 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, max_bits, limit):
         values |= family(rng, rng.getrandbits(64), 12, 3)
     df = spark.createDataFrame([(as_long(v),) for v in values], "a long")
     links = fingerprint_links(df, max_bits)
-    pairs = [(r.a % (1 << 64), r.b % (1 << 64)) for r in links.collect()]
-    assert all((a ^ b).bit_count() <= 64 for a, b in pairs)
     found = {r.node: r.root for r in component_roots(links).collect()}
     want = slow_groups(sorted(values), max_bits)
     same = {}
