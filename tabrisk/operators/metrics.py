@@ -231,8 +231,11 @@ def metrics_table(scored: DataFrame, group: Sequence[str] = ("run_id",),
                   rows_per_bucket: int = ROWS_PER_BUCKET, weight: str | None = None) -> DataFrame:
     """Counts, accuracy, F1 scores, weighted rates and AUC per group in one row."""
     group = list(group)
-    rates = rate_metrics(confusion_counts(scored, group, weight))
-    auc = roc_auc(scored, group, rows_per_bucket, weight)
+    counted = materialize(
+        scored.groupBy(*group, "score", "label", "prediction").agg(F.sum(_weight(weight)).alias("rows")), "score_counts"
+    )
+    rates = rate_metrics(confusion_counts(counted, group, "rows"))
+    auc = roc_auc(counted, group, rows_per_bucket, "rows")
     return rates.join(auc, group, "left").select(
         *group, "n", "tp", "fp", "tn", "fn", "accuracy", "f1_binary", "f1_weighted",
         "weighted_tpr", "weighted_fpr", "auc",

@@ -1,100 +1,55 @@
 """Loading delivered files into the check-up table exactly once.
 
-A load run appends the rows of files not loaded before. It writes, in this order,
-the typed rows, the quarantined lines and a ledger entry per loaded file, each as
-an atomic Spark append into the table's folder. A file counts as loaded when its
-name appears in the base check-ups, in the appended rows or in the ledger. So a
-run stopped at any point and started again appends each valid line exactly once:
-before the rows are committed nothing is visible and the rerun redoes the files;
-after, the files are seen as loaded. Files without any valid line may be parsed
-again after such a stop; their quarantine entries are read back deduplicated.
+A load run appends the typed rows of files not loaded before, their invalid lines (the
+quarantine) and one ledger entry for each file. The three become visible together when the run
+finishes, so a stopped run can be started again without duplicates or gaps.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabrisk.session import materialize
 from tabrisk.sources import intake
-from tabrisk.schema import CHECKUP_COLUMNS
+from tabrisk.sources.run_tables import RunTables
 
 
 class IntakeTable:
     """A folder holding appended check-up rows, quarantined lines and the file ledger."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.rows_path = f"{self.root}/rows"
-        self.quarantine_path = f"{self.root}/quarantine"
-        self.ledger_path = f"{self.root}/ledger"
-
-    def _read(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(path)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return None
-            raise
+        self.runs = RunTables(spark, root)
 
     def rows(self) -> DataFrame | None:
-        return self._read(self.rows_path)
+        return self.runs.read("rows")
 
     def quarantined(self) -> DataFrame | None:
-        q = self._read(self.quarantine_path)
-        return None if q is None else q.drop("load_id").distinct()
+        return self.runs.read("quarantine")
 
     def ledger(self) -> DataFrame | None:
-        return self._read(self.ledger_path)
-
-    def loaded_files(self, base: DataFrame | None) -> DataFrame:
-        parts = []
-        if base is not None:
-            parts.append(base.select("source_file"))
-        for t in (self.rows(), self.ledger()):
-            if t is not None:
-                parts.append(t.select("source_file"))
-        if not parts:
-            return self.spark.createDataFrame([], "source_file string")
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.distinct()
+        return self.runs.read("ledger")
 
-    def append_new_files(self, lines: DataFrame, base: DataFrame | None = None,
-                         stop_after: str | None = None) -> DataFrame:
+    def append_new_files(self, lines: DataFrame, base: DataFrame | None = None) -> DataFrame:
         """Parse and append the files of `lines` not loaded yet; return this run's rows.
 
-        `stop_after` ('rows' or 'quarantine') stops the run after that write, as a
-        crash would, so restarts can be exercised.
+        A file counts as loaded if the ledger or the `source_file` column of `base` names it.
         """
-        load_id = uuid.uuid4().hex
-        loaded = self.loaded_files(base)
-        new_lines = lines.join(loaded, "source_file", "left_anti")
-        classified = intake.classify_lines(new_lines)
-        scratch = os.path.join(self.root, "_scratch", load_id)
-        classified.write.parquet(scratch)
-        classified = self.spark.read.parquet(scratch)
-
-        rows = intake.as_checkup_rows(intake.valid_rows(classified))
-        rows.withColumn("load_id", F.lit(load_id)).write.mode("append").parquet(self.rows_path)
-        if stop_after == "rows":
-            raise RuntimeError("load stopped after writing rows")
-        intake.quarantine(classified).withColumn("load_id", F.lit(load_id)).write.mode(
-            "append"
-        ).parquet(self.quarantine_path)
-        if stop_after == "quarantine":
-            raise RuntimeError("load stopped after writing the quarantine")
+        for known in (base, self.ledger()):
+            if known is not None:
+                loaded = known.select(F.col("source_file").alias("loaded_file")).distinct()
+                lines = lines.join(loaded, F.col("source_file").eqNullSafe(F.col("loaded_file")), "left_anti")
+        classified = materialize(intake.classify_lines(lines), "intake_classified")
+        run = uuid.uuid4().hex
+        rows = self.runs.write(run, "rows", intake.as_checkup_rows(intake.valid_rows(classified)))
+        self.runs.write(run, "quarantine", intake.quarantine(classified))
         files = classified.groupBy("source_file").agg(
             F.count_if(F.col("status") == "valid").alias("valid_lines"),
             F.count(F.lit(1)).alias("lines"),
+            F.current_timestamp().alias("loaded_at"),
         )
-        files.withColumn("load_id", F.lit(load_id)).withColumn(
-            "loaded_at", F.current_timestamp()
-        ).write.mode("append").parquet(self.ledger_path)
-        return self.spark.read.parquet(self.rows_path).where(F.col("load_id") == load_id).select(
-            *CHECKUP_COLUMNS
-        )
+        self.runs.write(run, "ledger", files)
+        self.runs.finish(run)
+        return rows

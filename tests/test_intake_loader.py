@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabrisk.plans import inputs
+from tabrisk.plans.intake_jobs import upsert_intake_into_checkups_job
 from tabrisk.sources import intake
 from tabrisk.sources.loader import IntakeTable
+from tabrisk.sources.run_tables import RunTables
 from tests.conftest import data_root
 
 
@@ -24,24 +26,56 @@ def expected_rows(spark, small):
     return intake.valid_rows(intake.classify_lines(new)).count()
 
 
-@pytest.mark.parametrize("stop", [None, "rows", "quarantine"])
-def test_stop_and_rerun_appends_each_line_once(spark, small, stop):
+def stop_after(monkeypatch, step):
+    """Let runs end with an error once they have written `step`."""
+    write = RunTables.write
+
+    def write_and_stop(self, run, name, df):
+        out = write(self, run, name, df)
+        if name == step:
+            raise InterruptedError(step)
+        return out
+
+    monkeypatch.setattr(RunTables, "write", write_and_stop)
+
+
+@pytest.mark.parametrize("stop", [None, "rows", "quarantine", "ledger"])
+def test_stop_and_rerun_appends_each_line_once(spark, small, stop, monkeypatch):
     table = IntakeTable(spark, tempfile.mkdtemp(prefix="run-"))
     lines = inputs.intake_lines(spark, small)
     base = inputs.checkups(spark, small)
     if stop is not None:
-        with pytest.raises(RuntimeError):
-            table.append_new_files(lines, base, stop_after=stop)
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            stop_after(patch, stop)
+            table.append_new_files(lines, base)
+        assert table.rows() is None and table.quarantined() is None and table.ledger() is None
     table.append_new_files(lines, base)
     again = table.append_new_files(lines, base)
     assert again.count() == 0
     total = table.rows()
     assert total.count() == expected_rows(spark, small)
     assert total.select("source_file", "line_no").distinct().count() == total.count()
+    new = lines.join(base.select("source_file").distinct(), "source_file", "left_anti")
+    assert table.quarantined().count() == intake.quarantine(intake.classify_lines(new)).count() > 0
+    assert table.ledger().count() == new.select("source_file").distinct().count()
     site = total.select(F.split_part("source_file", F.lit("/"), F.lit(2)).alias("s"), "site_code")
     assert site.where("s <> site_code").count() == 0
 
 
+def test_merge_replaces_the_table_and_survives_a_stop(spark, small, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-")
+    first = upsert_intake_into_checkups_job(spark, small, root)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_after(patch, "current")
+        upsert_intake_into_checkups_job(spark, small, root)
+    again = upsert_intake_into_checkups_job(spark, small, root)
+    runs = RunTables(spark, root)
+    assert runs.finished().count() == 2
+    assert runs.latest("quarantine").count() > 0
+    for table in (again, runs.latest("current")):
+        assert table.count() == first.count() and table.exceptAll(first).isEmpty()
+
+
 def test_header_rules(spark):
     # Made-up delivery: reordered upper-case header with a byte-order mark, a repeated
     # header, a blank line, a decimal comma, a CR ending and a short line.
