@@ -34,7 +34,8 @@ CONTEXT = re.compile(
 )
 REACH = 48  # characters after a context word in which a string counts as near
 AROUND = 512  # characters of surrounding text on either side
-STRING = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
+MIN_LENGTH = 16
+STRING = re.compile(rf"[A-Za-z0-9+/_.=-]{{{MIN_LENGTH},}}")
 MIXED = re.compile(r"[0-9].*[A-Za-z]")  # a digit that is not just a name's ending
 MIN_EXTRA_SHARE = 0.8  # extra compressed bytes for each character of a reported string
 
@@ -68,10 +69,10 @@ def extra_bytes(text: str, start: int, end: int) -> int:
 def _novel(text: str) -> Iterator[tuple[int, int]]:
     seen = 0
     for context in CONTEXT.finditer(text):
-        near = context.end() + REACH
-        for found in STRING.finditer(text, max(seen, context.end())):
-            if found.start() > near:
-                break
+        # Strings that start within reach show their first characters before this position.
+        limit = context.end() + REACH + MIN_LENGTH
+        while start := STRING.search(text, max(seen, context.end()), limit):
+            found = STRING.match(text, start.start())
             seen = found.end()
             value = found.group()
             if MIXED.search(value) and extra_bytes(text, *found.span()) >= MIN_EXTRA_SHARE * len(value):
