@@ -68,7 +68,6 @@ def fingerprint_column(text: Column, words: int = 3) -> Column:
     return run(text)
 
 
-
 def trie_pairs(values: np.ndarray, starts: np.ndarray, top: int, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions of all pairs of fingerprints within `max_bits` below the same subtree.
 
@@ -268,19 +267,20 @@ def keep_one_per_group(
     All columns are kept. If the smallest key is repeated, or no document of a group has a key,
     one of the rows in question stays.
     """
-    print_name, id_name = "_near_duplicate_print", "_near_duplicate_key"
-    found = saved(docs.select(F.col(key), fingerprint_column(F.col(text), words).alias("simhash")))
+    hash_name, id_name = "_near_duplicate_text", "_near_duplicate_key"
+    hashed = F.xxhash64(F.col(text))
+    found = saved(docs.select(F.col(key), fingerprint_column(F.col(text), words).alias("simhash"), hashed.alias(hash_name)))
     groups = group_labels(found, key, max_bits)
     chosen = (
         found.join(groups, "simhash")
         .where(F.col(key).eqNullSafe(F.col("component_id")))
         .groupBy("root", F.col(key).alias(id_name))
-        .agg(F.min("simhash").alias(print_name))
-        .select(print_name, id_name)
+        .agg(F.min(hash_name).alias(hash_name))
+        .select(hash_name, id_name)
     )
-    marked = docs.withColumn(print_name, fingerprint_column(F.col(text), words))
-    same = (marked[print_name] == chosen[print_name]) & marked[key].eqNullSafe(chosen[id_name])
-    kept = marked.join(chosen, same, "left_semi").dropDuplicates([print_name, key])
+    marked = docs.withColumn(hash_name, hashed)
+    same = (marked[hash_name] == chosen[hash_name]) & marked[key].eqNullSafe(chosen[id_name])
+    kept = marked.join(chosen, same, "left_semi").dropDuplicates([hash_name, key])
     return kept.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
