@@ -1,16 +1,18 @@
 """Data-quality summaries of check-up deliveries per sending clinic.
 
-Both reports count each loaded line once (lines loaded twice collapse on
+The delivery reports count each loaded line once (lines loaded twice collapse on
 (source_file, line_no)) and are hash aggregates with a map-side partial step, so a
 clinic sending a large share of all rows is reduced inside each task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabrisk.schema import RAW_COLUMNS
+from tabrisk.schema import LABEL, RAW_COLUMNS
 
 # Plausible ranges of raw values (units as delivered: days, cm, kg, mmHg); values
 # outside them are typing or unit errors, such as ages given in years.
@@ -78,3 +80,21 @@ def late_arrivals(checkups: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
         F.max("delay_days").alias("max_delay_days"),
         F.count_if(F.col("delay_days") > late_days).alias("late_rows"),
     )
+
+
+def excess_cases(patients: DataFrame, site: str = "site_code", strata: Sequence[str] = ("age", "gender"),
+                 label: str = LABEL) -> DataFrame:
+    """Per clinic: patients, cases, the cases expected from its patients' strata, and their ratio.
+
+    A patient's expected chance is the share of cases in their stratum over all clinics. Rows are
+    counted per clinic and stratum first, so everything after works on those few counts.
+    """
+    counts = patients.groupBy(site, *strata).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == 1).alias("c")
+    )
+    stratum = Window.partitionBy(*strata)
+    chance = F.sum("c").over(stratum) / F.sum("n").over(stratum)
+    per_site = counts.withColumn("e", F.col("n") * chance).groupBy(site).agg(
+        F.sum("n").alias("patients"), F.sum("c").alias("cases"), F.sum("e").alias("expected")
+    )
+    return per_site.withColumn("ratio", F.when(F.col("expected") > 0, F.col("cases") / F.col("expected")))

@@ -1,18 +1,20 @@
-"""Record versions: rows loaded twice, corrected versions and the current row per record.
+"""Record versions: rows loaded twice, corrected versions, the current row and the history of each record.
 
-All three operators are hash/sort aggregations with a map-side partial step, so a
+The first three operators are hash/sort aggregations with a map-side partial step, so a
 record (or a file) holding a large share of all rows is reduced inside each map task
-before anything is shuffled; no operator sorts whole groups in one task.
+before anything is shuffled. The history of versions needs them in order; there, a record
+with many versions is cut into ranges, so no operator sorts whole groups in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabrisk.schema import KEY, RAW_COLUMNS, VERSION_ORDER
+from tabrisk.session import materialize
 
 
 def dedupe_rows(df: DataFrame) -> DataFrame:
@@ -73,3 +75,42 @@ def conflicting_versions(
         .where(F.size("changed") > 0)
         .select(key, "versions", "first_received", "last_received", "changed")
     )
+
+
+def version_history(
+    df: DataFrame,
+    key: str = KEY,
+    order: Sequence[str] = tuple(VERSION_ORDER),
+    fields: Sequence[str] = tuple(RAW_COLUMNS),
+) -> DataFrame:
+    """Every distinct row with its `version` number within its record, and what it changed.
+
+    `changed` lists, in `fields` order, the fields that differ from the version before (NULL
+    equals NULL, NaN equals NaN); it is NULL for version 1. Rows are laid out in ranges of key
+    and order. Within a range, numbers and comparisons come from a window; a record that goes on
+    from an earlier range also takes the count and the last values from there. At most one
+    record goes on at each range's start, so that table is no longer than the number of ranges.
+    """
+    ranged = dedupe_rows(df).repartitionByRange(key, *order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged, "version_ranges")
+    values = F.struct(*fields)
+    inside = Window.partitionBy(key, "_range").orderBy(*order)
+    earlier = Window.partitionBy(key).orderBy("_range")
+    carried = (
+        ranged.groupBy(key, "_range")
+        .agg(F.count(F.lit(1)).alias("n"), F.max_by(values, F.struct(*order)).alias("last"))
+        .select(
+            F.col(key).alias("_key"), F.col("_range").alias("_to"), F.lag("last").over(earlier).alias("_carried"),
+            F.sum("n").over(earlier.rowsBetween(Window.unboundedPreceding, -1)).alias("_offset"),
+        )
+        .where(F.col("_offset").isNotNull())
+    )
+    numbered = ranged.withColumn("_n", F.row_number().over(inside)).withColumn("_lag", F.lag(values).over(inside))
+    joined = numbered.join(F.broadcast(carried), F.col(key).eqNullSafe(F.col("_key")) & (F.col("_range") == F.col("_to")), "left")
+    before = F.when(F.col("_n") == 1, F.col("_carried")).otherwise(F.col("_lag"))
+    staged = joined.withColumn("version", F.col("_n") + F.coalesce("_offset", F.lit(0))).withColumn("_before", before)
+    changed = F.array_compact(
+        F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_before.{c}")), F.lit(c)) for c in fields])
+    )
+    rest = [c for c in df.columns if c != key]
+    return staged.select(key, "version", F.when(F.col("version") > 1, changed).alias("changed"), *rest)

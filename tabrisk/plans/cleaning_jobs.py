@@ -40,6 +40,11 @@ def conflicting_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.conflicting_versions(inputs.checkups(spark, data_dir))
 
 
+def record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's versions in the order of receipt, with the fields that each one changed."""
+    return versions.version_history(inputs.checkups(spark, data_dir))
+
+
 def height_to_metres(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = inputs.current_table(spark, data_dir)
     return cur.select(KEY, height_in_metres("height").alias("height_m"))
