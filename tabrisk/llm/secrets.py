@@ -3,13 +3,17 @@
 The patterns find assigned passwords and tokens, access keys and long hexadecimal runs. Beyond
 them, a string near a word like `credential` or `bearer` is measured: zstandard compresses the
 surrounding text with and without it, primed with a dictionary of common identifiers. Names and
-words cost few extra bytes, random strings cost nearly their full length and are reported.
+words cost few extra bytes, random strings cost nearly their full length and are reported. The
+search goes on from each reported string to those close to it, and a private key block with such
+a string is reported as a whole.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from itertools import accumulate
+from math import inf
 
 import zstandard
 from pyspark.sql import Column, DataFrame
@@ -32,11 +36,13 @@ CONTEXT = re.compile(
     r"password|passwd|secret|token|api[_ -]?key",
     re.I | re.A,
 )
-REACH = 48  # characters after a context word in which a string counts as near
+REACH = 48  # characters between a string and a context word, or a reported string, that count as near
 AROUND = 512  # characters of surrounding text on either side
 MIN_LENGTH = 16
 STRING = re.compile(rf"[A-Za-z0-9+/_.=-]{{{MIN_LENGTH},}}")
 MIXED = re.compile(r"[0-9].*[A-Za-z]")  # a digit that is not just a name's ending
+# A private key between its marks; one without an end mark is followed from string to string.
+KEY_BLOCK = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----\s*((?:[^-]++|-(?!----))++)-----END")
 MIN_EXTRA_SHARE = 0.8  # extra compressed bytes for each character of a reported string
 
 # Identifiers as they are common in source code and configuration.
@@ -66,24 +72,47 @@ def extra_bytes(text: str, start: int, end: int) -> int:
     return _size(text[start:end].encode("utf-8", "replace"), compressor) - _size(b"", compressor)
 
 
-def _novel(text: str) -> Iterator[tuple[int, int]]:
-    seen = 0
-    for context in CONTEXT.finditer(text):
-        # Strings that start within reach show their first characters before this position.
-        limit = context.end() + REACH + MIN_LENGTH
-        while start := STRING.search(text, max(seen, context.end()), limit):
-            found = STRING.match(text, start.start())
-            seen = found.end()
-            value = found.group()
-            if MIXED.search(value) and extra_bytes(text, *found.span()) >= MIN_EXTRA_SHARE * len(value):
-                yield found.span()
+def _is_random(text: str, start: int, end: int) -> bool:
+    value = text[start:end]
+    return bool(MIXED.search(value)) and extra_bytes(text, start, end) >= MIN_EXTRA_SHARE * len(value)
+
+
+def _random_between(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """Random strings in text[start:end], which lies between two context words or an end of the text."""
+    strings = [m.span() for m in STRING.finditer(text, start, end)]
+    measured: dict[tuple[int, int], bool] = {}
+    near = start if start else -inf
+    for a, b in strings:
+        if a - near <= REACH:
+            measured[a, b] = _is_random(text, a, b)
+            near = b if measured[a, b] else near
+    near = end if end < len(text) else inf
+    for a, b in reversed(strings):
+        if (a, b) not in measured and near - b <= REACH:
+            measured[a, b] = _is_random(text, a, b)
+        near = a if measured.get((a, b)) else near
+    return sorted(span for span, found in measured.items() if found)
+
+
+def _novel(text: str) -> list[tuple[int, int]]:
+    words = [m.span() for m in CONTEXT.finditer(text)]
+    if not words:
+        return []
+    starts, ends = [0, *(b for _, b in words)], [*(a for a, _ in words), len(text)]
+    found = [span for a, b in zip(starts, ends) if b - a >= MIN_LENGTH for span in _random_between(text, a, b)]
+    for block in KEY_BLOCK.finditer(text):
+        start, end = block.start(1), block.start(1) + len(block.group(1).rstrip())
+        rest = [s for s in found if s[1] <= start or s[0] >= end]
+        if len(rest) < len(found):
+            found = sorted([*rest, (start, end)])
+    return found
 
 
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """(kind, start, end) of each secret, by start and then kind; positions count characters.
 
     Null and empty texts have none. Spans of different kinds may overlap. A measured string is
-    left out where a pattern has found the same place.
+    left out where a pattern has found all of it.
     """
     if not text:
         return []
@@ -93,9 +122,10 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
         spans += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m.group(2)) >= 12]
     spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-    known = sorted(spans, key=lambda s: s[1])
+    known = sorted((a, b) for _, a, b in spans)
+    furthest = [0, *accumulate((b for _, b in known), max)]
     for start, end in _novel(text):
-        if not any(a < end and start < b for _, a, b in known):
+        if furthest[bisect_right(known, (start, inf))] < end:
             spans.append(("novel", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
