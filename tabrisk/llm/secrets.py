@@ -3,15 +3,19 @@
 The patterns find assigned passwords and tokens, access keys and long hexadecimal runs. Beyond
 them, a string near a word like `credential` or `bearer` is measured: zstandard compresses the
 surrounding text with and without it, primed with a dictionary of common identifiers. Names and
-words cost few extra bytes, random strings cost nearly their full length and are reported. The
+words cost few extra bytes; strings that cost about as much as random ones of the same length and
+alphabet are reported. Short words cost no less than random letters, so letter pairs tell them apart. The
 search goes on from each reported string to those close to it, and a private key block with such
 a string is reported as a whole.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from bisect import bisect_right
+from functools import lru_cache
 from itertools import accumulate
 from math import inf
 
@@ -43,7 +47,30 @@ STRING = re.compile(rf"[A-Za-z0-9+/_.=-]{{{MIN_LENGTH},}}")
 MIXED = re.compile(r"[0-9].*[A-Za-z]")  # a digit that is not just a name's ending
 # A private key between its marks; one without an end mark is followed from string to string.
 KEY_BLOCK = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----\s*((?:[^-]++|-(?!----))++)-----END")
-MIN_EXTRA_SHARE = 0.8  # extra compressed bytes for each character of a reported string
+MIN_EXTRA_SHARE = 0.8  # extra compressed bytes of a reported string, as a share of a random one's
+# From the smallest on; a string is compared with random ones of the first that has all its characters.
+ALPHABETS = tuple(
+    (frozenset(a), a)
+    for a in (
+        string.digits, string.digits + "ABCDEF", string.digits + "abcdef", string.ascii_uppercase, string.ascii_lowercase,
+        string.ascii_uppercase + "234567", string.ascii_lowercase + "234567", string.digits + string.ascii_uppercase,
+        string.digits + string.ascii_lowercase, string.ascii_letters, string.ascii_letters + string.digits,
+        string.ascii_letters + string.digits + "+/_.=-",
+    )
+)
+# Letter pairs of words in European languages and in source code: the most common ones, and others.
+COMMON_PAIRS = frozenset(
+    "th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng se ha as ou io le ve co me de hi ri ro ic ne ea "
+    "ra ce li ch ll be ma si om ur ca el ta la ns di fo ho pe ec pr no ct us ac ot il tr ly nc et ut ss so rs un lo wa ge ie "
+    "wh ee wi em ad ol rt po we".split()
+)
+OTHER_PAIRS = frozenset(
+    "na ul ni ts mo ow pa im mi ai sh ir su id os iv ia am fi ci vi pl ig tu ev ld ry mp fe bl ab gh ty op wo sa ay ex "
+    "ke fr oo av ag if ap gr od bo sp rd do uc bu ei ov by rm ep tt oc fa ef cu rn sc gi da yo cr cl du ga qu ue ff ba "
+    "ey ls va um pp ua up lu go ht ru ug ds lt pi rc rr eg au ck ew mu br bi pt ak pu ui rg ib tl ny ki rk ys ob mm fu "
+    "ph og ms ye ud mb ip ub oi rl gu dr hr cc tw ft wn nu af hu nn eo vo rv nf xp gn sm fl iz ok nl my gl aw ju oa eq "
+    "sy sl ps jo lf nv je nk kn gs dy hy ze ks xt bs ik dd pg ja rp pd wr yp wt".split()
+)
 
 # Identifiers as they are common in source code and configuration.
 IDENTIFIERS = (
@@ -72,9 +99,34 @@ def extra_bytes(text: str, start: int, end: int) -> int:
     return _size(text[start:end].encode("utf-8", "replace"), compressor) - _size(b"", compressor)
 
 
+@lru_cache(maxsize=4096)
+def _random_cost(alphabet: str, length: int) -> int:
+    """Extra bytes of a random string, the same one on every call."""
+    return extra_bytes("".join(random.Random(length).choices(alphabet, k=length)), 0, length)
+
+
+def _is_word_like(value: str) -> bool:
+    """Whether the letter pairs are likelier in words than in random letters."""
+    odds = 0.0  # logarithms of how much likelier each kind of pair is in words
+    for a, b in zip(value, value[1:]):
+        if a.isalpha() and b.isalpha():
+            pair = (a + b).lower()
+            if a.islower() and b.isupper():
+                odds -= 0.7
+            elif pair in COMMON_PAIRS:
+                odds += 1.4
+            elif pair not in OTHER_PAIRS:
+                odds -= 2.5
+    return odds > 0
+
+
 def _is_random(text: str, start: int, end: int) -> bool:
     value = text[start:end]
-    return bool(MIXED.search(value)) and extra_bytes(text, start, end) >= MIN_EXTRA_SHARE * len(value)
+    if not MIXED.search(value) and _is_word_like(value):
+        return False
+    characters = set(value)
+    alphabet = next(a for known, a in ALPHABETS if characters <= known)
+    return extra_bytes(text, start, end) >= MIN_EXTRA_SHARE * _random_cost(alphabet, len(value))
 
 
 def _random_between(text: str, start: int, end: int) -> list[tuple[int, int]]:
