@@ -4,7 +4,7 @@ Texts are turned into templates: numbers, names and units become typed placehold
 words are lower-cased and lose their punctuation. Windows of a few template words are hashed
 and joined between documents and benchmark. For the matches, the values behind the
 placeholders are compared: a re-parameterised question replaces each value by the same other
-value throughout, a chance match does not.
+value throughout, a chance match does not. Windows copied word for word always count.
 
 Everything here is DataFrame expressions.
 """
@@ -138,40 +138,38 @@ def find_benchmark_texts(
     own = texts.dropDuplicates(["doc", "text_hash"]).select(
         F.col("doc").alias("d"), F.col("text_hash").alias("h"), _words(plain_text(F.col("text"))).alias("own")
     )
+    pairs = F.zip_with(
+        F.arrays_zip("words", "template"),
+        F.slice("own", F.col("at") + 1, F.size("words")),
+        lambda a, b: F.struct(a["words"].alias("old"), b.alias("new"), _is_slot(a["template"]).alias("slot")),
+    )
     offset = F.col("at") - F.col("item_at")
-    values = (
+    compared = saved(
         to_compare.join(own, F.col("doc").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("h")))
-        .select(
-            "doc", "text_hash", "item", offset.alias("offset"),
-            F.explode(
-                F.filter(
-                    F.zip_with(
-                        F.arrays_zip("words", "template"),
-                        F.slice("own", F.col("at") + 1, F.size("words")),
-                        lambda a, b: F.struct(a["words"].alias("old"), b.alias("new"), _is_slot(a["template"]).alias("slot")),
-                    ),
-                    lambda v: v["slot"],
-                )
-            ).alias("v"),
-        )
-        .select("doc", "text_hash", "item", "offset", "v.old", "v.new")
-        .distinct()
+        .select("doc", "text_hash", "item", "item_at", offset.alias("offset"), F.filter(pairs, lambda v: v["slot"]).alias("values"))
+        .withColumn("differs", F.exists("values", lambda v: v["old"] != v["new"]))
     )
-    # One item value for each document value and the other way round, within one alignment.
-    checked = values.groupBy("doc", "text_hash", "item", "offset").agg(
-        ((F.count("*") == F.count_distinct("old")) & (F.count("*") == F.count_distinct("new"))).alias("consistent"),
-        F.max(F.col("old") != F.col("new")).alias("changed"),
+    # Within one alignment, each item value must have become one document value. Different item
+    # values may have become the same.
+    alignment = ["doc", "text_hash", "item", "offset"]
+    values = compared.select(*alignment, F.explode("values").alias("v")).select(*alignment, "v.old", "v.new").distinct()
+    checked = values.groupBy(alignment).agg(
+        (F.count("*") == F.count_distinct("old")).alias("consistent"), F.max(F.col("old") != F.col("new")).alias("changed")
     )
-    aligned = hits.withColumn("offset", offset).alias("hit")
-    same = (
-        F.col("hit.doc").eqNullSafe(F.col("c.doc"))
-        & (F.col("hit.text_hash") == F.col("c.text_hash"))
-        & F.col("hit.item").eqNullSafe(F.col("c.item"))
-        & (F.col("hit.offset") == F.col("c.offset"))
+    # The check decides only about windows with other values; the rest are copies.
+    differing = compared.where("differs").select(*alignment, "item_at", F.lit(True).alias("differs")).distinct()
+
+    def same(left: str, right: str, *more: str) -> Column:
+        return reduce(Column.__and__, (F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in [*alignment, *more]))
+
+    kept = (
+        hits.withColumn("offset", offset).alias("hit")
+        .join(checked.alias("c"), same("hit", "c"), "left")
+        .join(differing.alias("d"), same("hit", "d", "item_at"), "left")
+        .where(F.coalesce("consistent", F.lit(True)) | F.col("differs").isNull())
     )
-    kept = aligned.join(checked.alias("c"), same, "left").where(F.coalesce("consistent", F.lit(True)))
     found = kept.groupBy("hit.doc", "hit.text_hash", "hit.item").agg(
-        F.count_distinct("item_at").alias("found"), F.max(F.coalesce("changed", F.lit(False))).alias("changed")
+        F.count_distinct("hit.item_at").alias("found"), F.max(F.coalesce("changed", F.lit(False))).alias("changed")
     )
     enough = F.least(F.lit(min_windows), F.ceil(F.col("total") * min_share))
     return (

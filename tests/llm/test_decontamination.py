@@ -51,6 +51,17 @@ def test_values_must_be_replaced_throughout(spark):
     assert contaminated_documents(docs, benchmark).count() == 0
 
 
+def test_literal_copies_count_whatever_else_changed(spark):
+    copied = f"{ITEM} {FILLER * 3}"
+    one_changed = copied.replace("then 120 km", "then 77 km")
+    made_equal = "Tom puts 4 red apples and 4 green pears into a basket"
+    docs, benchmark = tables(
+        spark, [(20, one_changed, 0), (21, made_equal, 0)], [(1, copied, "x"), (2, "Tom puts 3 red apples and 5 green pears into a basket", "x")]
+    )
+    got = {(r.doc_id, r.item_id, r.changed) for r in contaminated_documents(docs, benchmark).collect()}
+    assert got == {(20, 1, True), (21, 2, True)}
+
+
 def test_documents_without_findings_stay(spark):
     docs, benchmark = tables(spark)
     kept = drop_contaminated(docs, benchmark)
