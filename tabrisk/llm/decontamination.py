@@ -70,6 +70,11 @@ def _windows(words: Column, size: int) -> Column:
     return F.when(F.size(words) >= size, runs).otherwise(F.array().cast("array<bigint>"))
 
 
+def _literal_words(plain: Column) -> Column:
+    """The words with their values. The sign in front keeps them apart from template words."""
+    return F.transform(_words(F.translate(plain, _NAME, "")), lambda w: F.concat(F.lit("="), w))
+
+
 def _is_slot(word: Column) -> Column:
     return word.isin("0", "0u", "0n")
 
@@ -82,18 +87,24 @@ def _sized(df: DataFrame) -> DataFrame:
 def benchmark_windows(benchmark: DataFrame, text: str, key: str, window: int) -> DataFrame:
     """Per window of each benchmark text: size, hash, item, position, and the words in it.
 
-    A window in which most words are placeholders says too little and is left out.
+    A template in which most words are placeholders says too little: such a window is `exact`,
+    and its hash is that of the words themselves.
     """
     plain = benchmark.select(F.col(key).alias("item"), plain_text(F.col(text)).alias("plain")).distinct()
-    split = plain.select("item", _words(F.col("plain")).alias("words"), _words(template_text(F.col("plain"))).alias("template"))
+    split = plain.select(
+        "item", _words(F.col("plain")).alias("words"), _words(template_text(F.col("plain"))).alias("template"),
+        _literal_words(F.col("plain")).alias("literal"),
+    )
     sized = split.withColumn("size", F.least(F.size("words"), F.lit(window))).where("size > 0")
     starts = sized.withColumn("at", F.explode(F.sequence(F.lit(1), F.size("words") - F.col("size") + 1)))
     cut = starts.select(
         "item", "size", "at", F.slice("words", F.col("at"), F.col("size")).alias("words"),
         F.slice("template", F.col("at"), F.col("size")).alias("template"),
+        F.slice("literal", F.col("at"), F.col("size")).alias("literal"),
     )
-    literal = F.size(F.filter("template", lambda w: ~_is_slot(w)))
-    return cut.where(2 * literal >= F.col("size")).withColumn("hash", F.xxhash64("template"))
+    exact = 2 * F.size(F.filter("template", _is_slot)) > F.col("size")
+    key = F.when(exact, F.xxhash64("literal")).otherwise(F.xxhash64("template"))
+    return cut.select("item", "size", "at", "words", "template", exact.alias("exact"), key.alias("hash"))
 
 
 def find_benchmark_texts(
@@ -113,25 +124,30 @@ def find_benchmark_texts(
     found, and `changed`, whether values behind placeholders differ. A pair counts from
     `min_windows` found windows on, or `min_share` of them if that is fewer; the defaults take
     13 words in a row, or half of a shorter item. An item shorter than `window` words is one
-    window of its own length. Null and empty texts match nothing; null keys stay null; repeated
-    rows of a document or an item give one result; other columns are left behind.
+    window of its own length. Windows made mostly of numbers, names and units are found only
+    with the same values; a pair also counts if enough of the item's other windows are found.
+    Null and empty texts match nothing; null keys stay null; repeated rows of a document or an
+    item give one result; other columns are left behind.
     """
     items = saved(benchmark_windows(benchmark, item_text, item_key, window))
-    totals = items.groupBy("item").agg(F.count_distinct("at").alias("total"))
-    sizes = [r["size"] for r in items.select("size").distinct().collect()]  # at most `window` numbers
-    known = items.select("hash", "item", F.col("at").alias("item_at")).distinct()
+    loose = F.when(~F.col("exact"), F.col("at"))
+    totals = items.groupBy("item").agg(F.count_distinct("at").alias("total"), F.count_distinct(loose).alias("total_loose"))
+    kinds = items.select("size", "exact").distinct().collect()  # at most two for each size up to `window`
+    known = items.select("hash", "item", F.col("at").alias("item_at"), "exact").distinct()
 
     source = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
-    template = _words(template_text(plain_text(F.col("text"))))
-    split = source.select("doc", "text_hash", template.alias("template"))
-    none = split.select("doc", "text_hash", F.lit(0).alias("at"), F.lit(0).cast("long").alias("hash")).limit(0)
-    cut = [
-        split.select("doc", "text_hash", F.posexplode(_windows(F.col("template"), n)).alias("at", "hash")) for n in sizes
+    split = source.select("doc", "text_hash", plain_text(F.col("text")).alias("plain")).select(
+        "doc", "text_hash", _words(template_text(F.col("plain"))).alias("template"), _literal_words(F.col("plain")).alias("literal")
+    )
+    runs = [
+        F.transform(_windows(F.col("literal" if k["exact"] else "template"), k["size"]), lambda h, i: F.struct(i.alias("at"), h.alias("hash")))
+        for k in kinds
     ]
-    hits = saved(reduce(DataFrame.union, cut, none).join(_sized(known), "hash").drop("hash").distinct())
+    cut = split.select("doc", "text_hash", F.inline(F.concat(F.array().cast("array<struct<at:int,hash:bigint>>"), *runs)))
+    hits = saved(cut.join(_sized(known), "hash").drop("hash").distinct())
 
     # Values behind placeholders, for hits whose window has any.
-    slotted = items.where(F.exists("template", _is_slot)).select("item", F.col("at").alias("item_at"), "words", "template")
+    slotted = items.where(~F.col("exact") & F.exists("template", _is_slot)).select("item", F.col("at").alias("item_at"), "words", "template")
     to_compare = saved(hits.join(_sized(slotted), ["item", "item_at"]))
     wanted = to_compare.select(F.col("doc").alias("d"), F.col("text_hash").alias("h")).distinct()
     texts = source.join(_sized(saved(wanted)), F.col("doc").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("h")), "left_semi")
@@ -169,12 +185,17 @@ def find_benchmark_texts(
         .where(F.coalesce("consistent", F.lit(True)) | F.col("differs").isNull())
     )
     found = kept.groupBy("hit.doc", "hit.text_hash", "hit.item").agg(
-        F.count_distinct("hit.item_at").alias("found"), F.max(F.coalesce("changed", F.lit(False))).alias("changed")
+        F.count_distinct("hit.item_at").alias("found"),
+        F.count_distinct(F.when(~F.col("hit.exact"), F.col("hit.item_at"))).alias("found_loose"),
+        F.max(F.coalesce("changed", F.lit(False))).alias("changed")
     )
-    enough = F.least(F.lit(min_windows), F.ceil(F.col("total") * min_share))
+
+    def enough(count: str, total: str) -> Column:
+        return (F.col(count) > 0) & (F.col(count) >= F.least(F.lit(min_windows), F.ceil(F.col(total) * min_share)))
+
     return (
         found.join(_sized(totals.withColumnRenamed("item", "i")), F.col("item").eqNullSafe(F.col("i")))
-        .where(F.col("found") >= enough)
+        .where(enough("found", "total") | enough("found_loose", "total_loose"))
         .select(
             F.col("doc").alias(key), "text_hash", F.col("item").alias(item_key),
             (F.col("found") / F.col("total")).alias("share"), "changed",

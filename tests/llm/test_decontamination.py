@@ -62,6 +62,17 @@ def test_literal_copies_count_whatever_else_changed(spark):
     assert got == {(20, 1, True), (21, 2, True)}
 
 
+def test_items_made_of_values_are_found_as_exact_copies(spark):
+    sums, row = "What is 3 + 4 * 5 - 6?", "12 13 14 15 16 17 18 19 20 21 22"
+    docs, benchmark = tables(
+        spark,
+        [(30, FILLER + sums, 0), (31, f"Solve: {row}, please", 0), (32, FILLER + "What is 3 + 4 * 5 - 7?", 0), (33, "0 0 0 0 0 0 0 0 0 0 0", 0)],
+        [(1, sums, "x"), (2, row, "x"), (3, "what is 0 0 0 0", "x")],
+    )
+    got = {(r.doc_id, r.item_id, r.share, r.changed) for r in contaminated_documents(docs, benchmark).collect()}
+    assert got == {(30, 1, 1.0, False), (31, 2, 1.0, False)}
+
+
 def test_documents_without_findings_stay(spark):
     docs, benchmark = tables(spark)
     kept = drop_contaminated(docs, benchmark)
