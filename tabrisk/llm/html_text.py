@@ -1,22 +1,24 @@
 """Main text of web pages by the distribution of text over lines.
 
-Markup is stripped so that each block element becomes a line. Menus, forms, adverts and the
-like, known by their element, role or class, leave an empty line. The text lengths are then
-summed over a sliding window of lines: the text begins where the sum surges and ends where it
-dives to nothing.
+Markup is stripped so that each block of text becomes a line. Menus, forms, adverts and the
+like, known by their element, role or class, leave an empty line, and so do empty elements; tags
+around other tags leave none. The text lengths are then summed over a sliding window of lines:
+the text begins where the sum surges and ends where it dives to nothing. Inside an article
+element, any text is a surge.
 """
 
 from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 3  # lines in a window
-SURGE = 80  # characters in a window where text begins, on pages that do not mark their article
+SURGE = 80  # characters in a window where text begins, outside article elements
 
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer "
@@ -50,9 +52,12 @@ class _Lines(HTMLParser):
         self.articles = 0
         self.noise = ""  # the element that is being left out
         self.depth = 0
+        self.opened = ""  # the element that has just begun and is empty so far
 
-    def _break(self) -> None:
-        self.lines.append((" ".join("".join(self.parts).split()), self.articles > 0))
+    def _break(self, keep_empty: bool = False) -> None:
+        text = " ".join("".join(self.parts).split())
+        if text or keep_empty:
+            self.lines.append((text, self.articles > 0))
         self.parts.clear()
 
     def _is_noise(self, tag: str, attributes: dict[str, str | None]) -> bool:
@@ -78,8 +83,10 @@ class _Lines(HTMLParser):
             self._break()
         elif tag == "br":
             self.parts.append(" ")
+        self.opened = tag
         if tag not in VOID and self._is_noise(tag, dict(attrs)):
             self._break()
+            self._break(keep_empty=True)
             self.noise, self.depth = tag, 1
         elif tag in ARTICLE:
             self.articles += 1
@@ -92,7 +99,8 @@ class _Lines(HTMLParser):
                     self.noise = ""
             return
         if tag in BLOCKS:
-            self._break()
+            self._break(keep_empty=self.opened == tag)
+        self.opened = ""
         if tag in ARTICLE:
             self.articles = max(0, self.articles - 1)
 
@@ -104,7 +112,6 @@ class _Lines(HTMLParser):
 def text_range(lengths: list[int], surge: int) -> list[tuple[int, int]]:
     """Ranges of lines from where a window's text reaches `surge` to where windows are empty."""
     sums = [sum(lengths[i : i + WINDOW]) for i in range(len(lengths))]
-    surge = max(1, min(surge, max(sums, default=0)))
     ranges, start = [], None
     for i, total in enumerate(sums):
         if start is None and total >= surge:
@@ -120,17 +127,23 @@ def text_range(lengths: list[int], surge: int) -> list[tuple[int, int]]:
 def main_text(html: str | None) -> str:
     """The page's article: its blocks in order, joined by one space.
 
-    Null, empty and textless pages give an empty text. On a page that marks its article, only
-    lines there count as text, and any of them is a surge.
+    Null, empty and textless pages give an empty text. Lines inside and outside article elements
+    are searched apart, so that short lines beside an article do not join it. On a page without
+    such an element, and without a surge, the text begins at its fullest window.
     """
     page = _Lines()
     page.feed(html or "")
     page.close()
     page._break()
     marked = any(inside and text for text, inside in page.lines)
-    texts = [text if inside or not marked else "" for text, inside in page.lines]
-    ranges = text_range([len(t) for t in texts], 1 if marked else SURGE)
-    return " ".join(t for a, b in ranges for t in texts[a:b] if t)
+    found = []
+    for inside, group in groupby(page.lines, key=lambda line: line[1]):
+        texts = [text for text, _ in group]
+        lengths = [len(t) for t in texts]
+        fullest = max(sum(lengths[i : i + WINDOW]) for i in range(len(lengths)))
+        surge = 1 if inside else SURGE if marked else max(1, min(SURGE, fullest))
+        found += [t for a, b in text_range(lengths, surge) for t in texts[a:b] if t]
+    return " ".join(found)
 
 
 def main_text_column(html: Column) -> Column:

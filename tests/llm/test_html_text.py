@@ -20,6 +20,14 @@ def test_page_without_an_article_element():
     assert main_text(page) == f"Title {long.strip()} End."
 
 
+def test_text_beside_article_elements_and_in_wrappers_of_its_own():
+    long = "This is a sentence of the story that goes on for a good while. " * 3
+    page = f"<div>Home</div><article>A teaser</article><div><h1>Title</h1><p>{long}</p></div><article>Another</article><div>Terms</div>"
+    assert main_text(page) == f"A teaser Title {long.strip()} Another"
+    wrapped = "".join(f"<div><div><p>{t}</p></div></div>" for t in ("Title", long, "Short one.", "Short two."))
+    assert main_text(wrapped) == f"Title {long.strip()} Short one. Short two."
+
+
 def test_odd_pages():
     assert main_text(None) == main_text("") == main_text("<br>") == main_text("<nav>x</nav>") == ""
     assert main_text("just text") == "just text"
