@@ -20,7 +20,12 @@ from pyspark.sql import functions as F
 from tabrisk.llm.components import saved
 
 MIN_SIMILARITY = 0.6
-LICENCE_FILE = r"(?i)^(licen[cs]e|copying|copyright|notice|unlicense)([._-].*)?$"
+# Source files such as license.py hold no terms for their folder.
+LICENCE_FILE = (
+    r"(?i)^(licen[cs]es?|copying|copyright|notice|unlicen[cs]e)([._-].*)?$"
+    r"(?<!\.(py|js|ts|go|rs|cc|cs|rb|sh|c|h|pyi|jsx|tsx|mjs|cpp|hpp|php|css|xml|yml|java|json|yaml|toml|scala|swift|kt))"
+)
+NOTICE_FILE = r"(?i)^notice([._-].*)?$"  # names authors, and terms only at times
 
 # Common licence notices: the short statements, and the headers that the licences recommend.
 NOTICES = [
@@ -40,6 +45,23 @@ NOTICES = [
       later version."""),
     ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
       not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-2.0", """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General
+      Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any
+      later version."""),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("EPL-2.0", "Eclipse Public License - v 2.0"),
+    ("BSL-1.0", "Boost Software License - Version 1.0 - August 17th, 2003"),
+    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+      granted, provided that the above copyright notice and this permission notice appear in all copies."""),
+    ("Zlib", """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held
+      liable for any damages arising from the use of this software."""),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
@@ -141,17 +163,22 @@ def scan_licences(
     """Licence of every file: path, licence, similarity, and `origin`, the file that states it.
 
     `origin` is the file itself or a licence file in the nearest directory above it that has
-    one; of several there, the most similar counts, then the first by path. Files without either
-    have nulls, and so do null paths without an own notice. Null and empty texts state nothing.
+    one; of several there, the most similar counts, then the first by path. A licence file with terms
+    that match no notice is an origin with a null licence, so nothing is taken from farther above. A
+    `NOTICE` file counts only if it states a known licence and no other licence file is beside it.
+    Files without either have nulls, and so do null paths without an own notice. Null and empty texts state nothing.
     A repeated row stays repeated. Directories are separated by `/`.
     """
     found = saved(files.select(F.col(path).alias("path"), own_licences(files, text, notices, least).alias("own")).select("path", "own.*"))
     parts = F.split("path", "/")
     folder = F.array_join(F.slice(parts, 1, F.size(parts) - 1), "/")
+    name = F.element_at(parts, -1)
+    notice = name.rlike(NOTICE_FILE)
+    rank = F.coalesce(-F.col("similarity"), F.lit(0.0))  # unknown terms come after known ones
     stated = (
-        found.where(F.col("licence").isNotNull() & F.element_at(parts, -1).rlike(LICENCE_FILE))
+        found.where(name.rlike(LICENCE_FILE) & (F.col("licence").isNotNull() | ~notice))
         .groupBy(folder.alias("folder"))
-        .agg(F.min(F.struct((-F.col("similarity")).alias("rank"), "path", "licence")).alias("best"))
+        .agg(F.min(F.struct(notice.alias("notice"), rank.alias("rank"), "path", "licence", "similarity")).alias("best"))
     )
     above = F.transform(F.sequence(F.lit(0), F.size(parts) - 1), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
     bare = found.where(F.col("licence").isNull() & F.col("path").isNotNull()).select("path").distinct()
@@ -166,7 +193,7 @@ def scan_licences(
         .select(
             F.col("path").alias(path),
             F.coalesce("licence", "best.licence").alias("licence"),
-            F.coalesce("similarity", -F.col("best.rank")).alias("similarity"),
+            F.coalesce("similarity", "best.similarity").alias("similarity"),
             F.when(F.col("licence").isNotNull(), F.col("path")).otherwise(F.col("best.path")).alias("origin"),
         )
     )

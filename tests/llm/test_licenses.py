@@ -32,13 +32,31 @@ def test_own_and_inherited_licences(spark):
         "a/x/y/z/three.py": ("Apache-2.0", "a/LICENSE.txt"),
         "ab/four.py": ("MIT", "LICENSE"),
         "five.py": ("MIT", "LICENSE"),
-        "b/LICENSE": ("MIT", "LICENSE"),
-        "b/six.py": ("MIT", "LICENSE"),
+        "b/LICENSE": (None, "b/LICENSE"),
+        "b/six.py": (None, "b/LICENSE"),
     }
     assert sorted(str(r.licence) for r in rows if r.path is None) == ["Apache-2.0", "None"]
     assert scan_licences(files.limit(0)).count() == 0
 
 
+def test_unknown_terms_end_inheritance_and_other_files_do_not(spark):
+    files = [
+        ("LICENSE", "Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/\n\n" + TEXT),
+        ("vendor/LICENSE.txt", "All rights reserved. No use without a written contract."),
+        ("vendor/NOTICE", NOTICES[0][1]),
+        ("vendor/deep/one.c", TEXT),
+        ("lib/license.py", TEXT),
+        ("lib/NOTICE", "Written by several people."),
+        ("lib/two.py", TEXT),
+        ("gnu/COPYING", "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n\n" + TEXT),
+        ("gnu/three.c", TEXT),
+    ]
+    got = {r.path: (r.licence, r.origin) for r in scan_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert got["vendor/deep/one.c"] == (None, "vendor/LICENSE.txt")
+    assert got["lib/two.py"] == got["lib/license.py"] == ("Apache-2.0", "LICENSE")
+    assert got["gnu/three.c"] == ("GPL-2.0", "gnu/COPYING")
+
+
 def test_skipping_by_heavy_terms_loses_nothing():
     index = NoticeIndex(NOTICES, {"license": 5, "the": 900, "of": 800, "version": 20}, 1000, 0.6)
     words = " ".join(n for _, n in NOTICES).split()
