@@ -138,14 +138,15 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
         .select("conv_id", "turn", "place", F.col("call.id").alias("call_id"), F.col("call.name").alias("name"), F.col("call.arguments").alias("arguments"))
     )
     results = base.where("role = 'tool'").select("conv_id", "turn", "text", F.col("tool_call_id").alias("call_id"))
-    calls, results = saved(calls), saved(results)
+    # Rows are numbered, so that of several equal ones exactly one counts.
+    calls, results = (saved(df.withColumn("row", F.monotonically_increasing_id())) for df in (calls, results))
     conv = F.struct("conv_id").alias("conv")  # a struct, so that conversations without an id also join
 
     first_calls = calls.where("call_id IS NOT NULL").groupBy(conv, "call_id").agg(
-        F.min(F.struct("turn", "place", "name", "arguments")).alias("call"), F.count("*").alias("calls")
+        F.min(F.struct("turn", "place", "name", "arguments", "row")).alias("call"), F.count("*").alias("calls")
     )
     first_results = results.where("call_id IS NOT NULL").groupBy(conv, "call_id").agg(
-        F.min(F.struct("turn", "text")).alias("result"), F.count("*").alias("results")
+        F.min(F.struct("turn", "text", "row")).alias("result"), F.count("*").alias("results")
     )
     uses = first_calls.select("conv", "call_id", F.explode(F.regexp_extract_all("call.arguments", F.lit(_REFERENCE), F.lit(1))).alias("used"))
     levels = call_levels(uses, first_calls.select("conv", "call_id"))
@@ -171,9 +172,9 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
         F.when(F.col("result").isNull(), "no result").alias("missing"), F.when(F.col("level").isNull(), "circular").alias("circular"),
         none.alias("again"),
     )
-    keys = linked.where("calls > 1").select("conv", F.col("call_id").alias("id"), F.col("call.turn").alias("t"), F.col("call.place").alias("p"))
+    keys = linked.where("calls > 1").select("conv", F.col("call_id").alias("id"), F.col("call.row").alias("kept"))
     same = F.struct(calls["conv_id"]).eqNullSafe(F.col("conv")) & (calls["call_id"] == F.col("id"))
-    others = calls.join(keys, same).where(~(F.col("turn").eqNullSafe(F.col("t")) & (F.col("place") == F.col("p")))).select(calls.columns)
+    others = calls.join(keys, same).where("row != kept").select(calls.columns)
     others = others.withColumn("again", F.lit("repeated")).union(
         calls.where("call_id IS NULL").withColumn("again", F.lit("no result"))
     ).select("conv_id", "turn", "place", "call_id", "name", "arguments", F.lit(0).alias("level"), none.alias("missing"), none.alias("circular"), "again")
@@ -188,9 +189,9 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
             text_json(F.lit("result"), none, "call_id", "result.text"), some(F.when(F.col("call").isNull(), "no call")),
         ),
     )
-    many = linked.where("results > 1").select("conv", F.col("call_id").alias("id"), F.col("result").alias("kept"))
+    many = linked.where("results > 1").select("conv", F.col("call_id").alias("id"), F.col("result.row").alias("kept"))
     same = F.struct(results["conv_id"]).eqNullSafe(F.col("conv")) & (results["call_id"] == F.col("id"))
-    extra = results.join(many, same).where(~F.struct("turn", "text").eqNullSafe(F.col("kept"))).select(results.columns)
+    extra = results.join(many, same).where("row != kept").select(results.columns)
     extra = extra.withColumn("why", F.lit("repeated")).union(results.where("call_id IS NULL").withColumn("why", F.lit("no call")))
     extra = extra.select("conv_id", "turn", *row(F.lit(0), F.lit(0), 3, text_json(F.lit("result"), none, "call_id", "text"), some(F.col("why"))))
     return said.union(asked).union(answered).union(extra)

@@ -78,6 +78,21 @@ def test_odd_chats(spark):
     assert format_chats(spark.createDataFrame(chat, MESSAGES).limit(0), tools(spark)).count() == 0
 
 
+def test_rows_with_the_same_place_are_marked_not_removed(spark):
+    # Made-up turns: a repeated message, and another one with the same turn and call identifier.
+    chat = [
+        (3, 1, "assistant", "x", [call("a", {"city": "Rom"})], None, "x"),
+        (3, 1, "assistant", "x", [call("a", {"city": "Rom"})], None, "x"),
+        (3, 1, "assistant", "y", [call("a", {"city": "Bonn"})], None, "x"),
+        (3, 2, "tool", "z", None, "a", "x"),
+        (3, 2, "tool", "z", None, "a", "x"),
+    ]
+    got = [(json.loads(r.json), r.problems) for r in format_chats(spark.createDataFrame(chat, MESSAGES), tools(spark)).collect()]
+    asked = [(v["arguments"]["city"], problems) for v, problems in got if v["type"] == "call"]
+    assert sorted(asked) == [("Bonn", []), ("Rom", ["repeated"]), ("Rom", ["repeated"])]
+    assert sorted(problems for v, problems in got if v["type"] == "result") == [[], ["repeated"]]
+
+
 def test_schema_and_canonical_form():
     assert schema_errors({"city": "x", "days": True}, SCHEMA) == ["$.days: not of type integer"]
     assert schema_errors([1, "a"], {"type": "array", "items": {"type": ["string", "null"]}}) == ["$[0]: not of type string/null"]
