@@ -12,6 +12,7 @@ from tabrisk.llm.html_text import page_texts
 from tabrisk.llm.language import document_languages
 from tabrisk.llm.quality import quality_verdicts
 from tabrisk.llm.secrets import secret_report
+from tabrisk.llm.set_join import similar_documents
 from tabrisk.llm.simhash import fingerprint_components
 from tabrisk.llm.toxicity import toxicity_scores
 from tabrisk.session import read_table
@@ -62,3 +63,8 @@ def contamination_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenization_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token counts of every document, with digests of its tokens and of their decoding."""
     return token_digests(read_table(spark, data_dir, "documents"), tokenizer_path(tokenizer_dir))
+
+
+def similar_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that share most of their word runs, grouped, with one of each group marked as kept."""
+    return similar_documents(read_table(spark, data_dir, "documents"))
