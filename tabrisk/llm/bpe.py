@@ -21,14 +21,16 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Cached words and transitions per task; beyond these the caches start afresh.
-WORD_CACHE = 120_000
+# Letters of newly met words that a task remembers; words that recur are remembered further on.
+WORD_CACHE = 1_300_000
+# Cached transitions per task; beyond these the cache starts afresh.
 ARC_CACHE = 400_000
 
 
@@ -80,7 +82,9 @@ class TokenAutomaton:
 
     def _prepare(self) -> None:
         self._arcs = {}
-        self._words: dict[str, tuple[list[int], str]] = {}
+        self._words: dict[str, tuple[int, ...]] = {}  # words met lately
+        self._earlier: dict[str, tuple[int, ...]] = {}  # words met before those
+        self._letters = 0
         self._symbols = byte_symbols()
         self._split = regex.compile(self.pattern)
         self._special = (
@@ -128,21 +132,23 @@ class TokenAutomaton:
         At each position the longest token with an arc is taken. Each prefix has one accepted
         segmentation, so a position from which the word cannot be finished is never tried again.
         """
-        text = "".join(map(self._symbols.__getitem__, word.encode("utf-8", "replace")))
+        plain = word.isascii() and word.isprintable()
+        text = word if plain else "".join(map(self._symbols.__getitem__, word.encode("utf-8", "replace")))
         full, n, arcs = text + self.suffix, len(text), self._arcs
         path: list[int] = []
         ends: list[int] = []
         dead: set[int] = set()
         begin, limit = 0, n
+        begins, spelled = self.prefixes.get, self.spelled.get
         while begin < n:
             found = []
             for end in range(begin + 1, min(limit, n - 1) + 1):
-                token = self.prefixes.get(text[begin:end])
+                token = begins(text[begin:end])
                 if token is None:
                     break
                 if token >= 0 and end not in dead:
                     found.append((end, token))
-            if limit == n and (token := self.spelled.get(full[begin:])) is not None:
+            if limit == n and (token := spelled(full[begin:])) is not None:
                 found.append((n, token))
             while found:
                 end, token = found.pop()
@@ -163,29 +169,23 @@ class TokenAutomaton:
     def encode(self, text: str) -> list[int]:
         """Token ids of a text; the special tokens' strings are read as those tokens."""
         out: list[int] = []
-        for ids, _ in self.pieces(text):
-            out.extend(ids)
-        return out
-
-    def pieces(self, text: str) -> Iterator[tuple[list[int], str]]:
-        """Token ids and their labels for each word of the text."""
-        parts = self._special.split(text) if self._special else [text]
-        for part in parts:
+        for part in self._special.split(text) if self._special else [text]:
             if part in self.specials:
-                yield [self.specials[part]], part
+                out.append(self.specials[part])
                 continue
             # Lower-casing looks at one character at a time: a final sigma stays an inner one.
-            lowered = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            for word in self._split.findall(lowered):
-                known = self._words.get(word)
-                if known is None:
-                    ids = self.encode_word(word)
-                    known = ids, self.decode(ids)
-                    if len(word) < 64:
-                        if len(self._words) >= WORD_CACHE:
-                            self._words.clear()
-                        self._words[word] = known
-                yield known
+            words = self._split.findall(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
+            self._remember(words)
+            out.extend(chain.from_iterable(map(self._words.__getitem__, words)))
+        return out
+
+    def _remember(self, words: list[str]) -> None:
+        """Have the tokens of all these words at hand, encoding only those not met lately."""
+        if self._letters >= WORD_CACHE:
+            self._earlier, self._words, self._letters = self._words, {}, 0
+        for word in set(words).difference(self._words):
+            self._words[word] = self._earlier.get(word) or tuple(self.encode_word(word))
+            self._letters += len(word)
 
     def decode(self, ids: list[int]) -> str:
         """The arc labels of the tokens, separated by spaces."""
@@ -216,12 +216,10 @@ def tokenize(docs: DataFrame, tokenizer_path: str, text: str = "text", key: str
                 flat: list[int] = []
                 offsets, decoded = [0], []
                 for value in batch.column("text").to_pylist():
-                    labels = []
-                    for ids, label in table.pieces(value or ""):
-                        flat.extend(ids)
-                        labels.append(label)
+                    ids = table.encode(value or "")
+                    flat.extend(ids)
                     offsets.append(len(flat))
-                    decoded.append(" ".join(labels))
+                    decoded.append(table.decode(ids))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("key"),
