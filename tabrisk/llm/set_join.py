@@ -27,15 +27,15 @@ from pyspark.sql import functions as F
 
 from tabrisk.llm.components import component_roots, saved
 from tabrisk.llm.simhash import spanning_links
-from tabrisk.session import materialize
 
 SEED = 42
 TOKENS = 64
 TREES = 10
 # Documents of a node that are compared with each other at once; larger nodes branch.
-SMALL_NODE = 512
-# Nodes that are still larger after so many tokens hold texts alike almost word for word.
-LEVELS = 12
+SMALL_NODE = 4096
+# Nodes that are still larger after so many tokens hold texts alike almost word for word. A
+# document has at most (1 / similarity) ** LEVELS rows a tree.
+LEVELS = 8
 # Least share of equal tokens of a candidate: 4.5 standard deviations below a similarity of 0.85.
 MARGIN = 4.5
 # Documents of a cluster that all others of it are compared with in one round.
@@ -111,17 +111,17 @@ def _compare_nodes(least: float):
         for table in _whole_nodes(batches):
             same, nodes = table["same"].to_numpy(), table["node"].to_numpy()
             tokens = table["tokens"].combine_chunks().flatten().to_numpy().reshape(len(same), TOKENS)
-            found = []
+            label = np.arange(len(same))
             # Each row meets the one `step` places after it, as long as they share a node.
             for step in range(1, len(same)):
                 left = np.flatnonzero(nodes[:-step] == nodes[step:])
                 if not len(left):
                     break
-                equal = (tokens[left] == tokens[left + step]).mean(1)
-                left = left[equal >= least]
-                found.append(np.stack([left, left + step]))
-            left, right = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
-            label = spanning_links(len(same), left, right)
+                left = left[label[left] != label[left + step]]
+                left = left[(tokens[left] == tokens[left + step]).mean(1) >= least]
+                if len(left):
+                    moved = np.flatnonzero(label != np.arange(len(same)))
+                    label = spanning_links(len(same), np.append(left, moved), np.append(left + step, label[moved]))
             moved = np.flatnonzero(label != np.arange(len(same)))
             yield _link_rows(same[moved], same[label[moved]])
 
@@ -240,15 +240,17 @@ def confirmed_groups(members: DataFrame, similarity: float, words: int = 3) -> D
         asked = block.groupBy("cluster").agg(F.first("size").alias("size"), F.collect_set("band").alias("bands"))
         parts = F.ceil(F.col("size") / (16 * BLOCK)).cast("int")
         own_part = F.array(F.pmod(F.xxhash64("same"), parts).cast("int"))
-        rows = (
-            members.join(asked, "cluster").join(block.select("same", F.col("band").alias("own")), "same", "left")
-            .select("cluster", "same", "text", "size", "own", F.explode("bands").alias("band"))
+        # Places are settled on short rows, and then the texts move there.
+        places = (
+            members.select("cluster", "same").join(asked, "cluster").join(block.select("same", F.col("band").alias("own")), "same", "left")
+            .select("cluster", "same", "size", "own", F.explode("bands").alias("band"))
             .withColumn("queried", F.coalesce(F.col("own") == F.col("band"), F.lit(False)))
             .withColumn("part", F.explode(F.when(F.col("queried"), F.sequence(F.lit(0), parts - 1)).otherwise(own_part)))
-            .withColumn("place", F.xxhash64("cluster", "band", "part"))
+            .select("same", "queried", F.xxhash64("cluster", "band", "part").alias("place"))
         )
         found = (
-            rows.repartition("place").sortWithinPartitions("place", F.col("queried").desc())
+            members.select("same", "text").join(places, "same")
+            .repartition("place").sortWithinPartitions("place", F.col("queried").desc())
             .select("place", "queried", "same", "text").mapInArrow(_confirm(round(100 * similarity), words), "a long, b long")
         )
         links = saved(found if links is None else links.union(found))
@@ -283,14 +285,13 @@ def similar_documents(
     found = saved(source.select("key", letters, _sketches(words)("text").alias("s")).select("key", "letters", "s.*"))
     sets = saved(
         found.where("n > 0").groupBy("same").agg(
-            F.min("key").alias("first"), F.min("letters").alias("letters"), F.first("tokens").alias("tokens")
+            F.min("key").alias("first"), F.min(F.struct("key", "letters")).alias("stands"), F.first("tokens").alias("tokens")
         )
     )
     clusters = component_roots(candidate_links(sets, similarity)).select(F.col("node").alias("same"), F.col("root").alias("cluster"))
-    # One text stands for all with the same set. The table is written so that Spark knows its
-    # size, and moves the texts only if it is too large to send to all tasks.
-    chosen = materialize(clusters.join(sets.select("same", "letters"), "same"), "clustered_sets")
-    members = source.select("text", letters).join(chosen, "letters").dropDuplicates(["same"])
+    # One text stands for all with the same set.
+    chosen = saved(clusters.join(sets.select("same", "stands"), "same"))
+    members = source.join(chosen, F.struct("key", letters).eqNullSafe(F.col("stands"))).dropDuplicates(["same"])
     roots = confirmed_groups(members.select("cluster", "same", "text"), similarity, words)
     named = sets.select("same", "first").join(roots, "same", "left").withColumn("root", F.coalesce("root", "same"))
     smallest = named.groupBy("root").agg(F.min("first").alias("component_id"))
