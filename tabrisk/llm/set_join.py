@@ -174,15 +174,25 @@ class RunIndex:
         values = np.concatenate([runs for _, runs in block])
         order = np.argsort(values, kind="stable")
         self.values, self.owners = values[order], np.repeat(np.arange(len(block)), self.sizes)[order]
+        self.groups = np.arange(len(block))
 
-    def near(self, name: int, runs: np.ndarray) -> list[tuple[int, int]]:
-        """Links from a document to those of the block that share enough runs with it."""
+    def links(self, name: int, runs: np.ndarray) -> list[tuple[int, int]]:
+        """Links that connect a document and all those of the block that share enough runs with it.
+
+        What earlier documents have connected is not linked again, so there are no more links
+        than documents.
+        """
         low, high = np.searchsorted(self.values, runs), np.searchsorted(self.values, runs, "right")
         count = high - low
         at = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
         shared = np.bincount(self.owners[at], minlength=len(self.names))
-        close = 100 * shared >= self.percent * (self.sizes + len(runs) - shared)
-        return [(name, other) for other in self.names[close].tolist() if other != name]
+        close = np.flatnonzero(100 * shared >= self.percent * (self.sizes + len(runs) - shared))
+        if not len(close):
+            return []
+        groups, first = np.unique(self.groups[close], return_index=True)
+        self.groups[np.isin(self.groups, groups)] = groups[0]
+        names = self.names[close[first]].tolist()
+        return [(name, other) for other in names if other != name]
 
 
 def _confirm(percent: int, words: int):
@@ -195,7 +205,7 @@ def _confirm(percent: int, words: int):
 
         def closed() -> tuple[RunIndex, list[tuple[int, int]]]:
             made = RunIndex(block, percent)
-            return made, [link for name, runs in block for link in made.near(name, runs) if link[0] > link[1]]
+            return made, [link for name, runs in block for link in made.links(name, runs)]
 
         for batch in batches:
             links: list[tuple[int, int]] = []
@@ -211,7 +221,7 @@ def _confirm(percent: int, words: int):
                 if index is None:
                     index, inner = closed()
                     links += inner
-                links += index.near(same, runs)
+                links += index.links(same, runs)
             yield _link_rows(*np.array(links, np.int64).reshape(-1, 2).T)
         if block and index is None:
             yield _link_rows(*np.array(closed()[1], np.int64).reshape(-1, 2).T)
