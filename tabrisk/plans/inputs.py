@@ -78,6 +78,11 @@ def _reuse(spark: SparkSession, key: tuple, build):
     return written, extra
 
 
+def written_once(spark: SparkSession, data_dir: str, source: str, name: str, build) -> tuple[DataFrame, object]:
+    """The table and the object that `build` returns, kept while the files of `source` stay the same."""
+    return _reuse(spark, (name, data_dir, _fingerprint(spark, data_dir, source)), build)
+
+
 def current_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current check-up table (one row per record), written once and read back.
 

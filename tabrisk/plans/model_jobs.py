@@ -219,24 +219,31 @@ def risk_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _age_curve(model, prepared_profile_rows(spark, data_dir))
 
 
-def cross_validated_search_job(spark: SparkSession, data_dir: str, parallelism: int = 8) -> DataFrame:
+def tuned_forest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FittedClassifier]:
+    """Every candidate of the forest grid with its mean held-out AUC, and the winner refitted.
+
+    The candidates' table is written with the winner marked. Within a session, a search over
+    unchanged check-ups is not repeated.
+    """
+
+    def search() -> tuple[DataFrame, FittedClassifier]:
+        prepared, _ = inputs.prepared_table(spark, data_dir)
+        result, best = cross_validated_search(prepared, forest_grid(GRID_SEED), seed=FOLD_SEED)
+        setting = ModelSetting("random_forest", num_trees=best.num_trees, max_depth=best.max_depth,
+                               criterion=best.impurity, max_features=best.feature_subset, seed=FOLD_SEED)
+        return result, fit_classifier(prepared, setting)
+
+    return inputs.written_once(spark, data_dir, "checkups", "forest_search", search)
+
+
+def cross_validated_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean 3-fold AUC of every forest candidate of the grid, the winner marked."""
-    prepared, _ = inputs.prepared_table(spark, data_dir)
-    result, _ = cross_validated_search(prepared, forest_grid(GRID_SEED), seed=FOLD_SEED,
-                                       parallelism=parallelism)
-    return result
+    return tuned_forest(spark, data_dir)[0]
 
 
-def tuned_risk_curve_job(spark: SparkSession, data_dir: str, parallelism: int = 8) -> DataFrame:
-    """Age risk curves from the search winner refitted on all prepared rows."""
-    prepared, _ = inputs.prepared_table(spark, data_dir)
-    result, best = cross_validated_search(prepared, forest_grid(GRID_SEED), seed=FOLD_SEED,
-                                          parallelism=parallelism)
-    materialize(result, "forest_search")
-    setting = ModelSetting("random_forest", num_trees=best.num_trees, max_depth=best.max_depth,
-                           criterion=best.impurity, max_features=best.feature_subset, seed=FOLD_SEED)
-    model = fit_classifier(prepared, setting)
-    return _age_curve(model, prepared_profile_rows(spark, data_dir))
+def tuned_risk_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """P(disease) of each accepted profile at ages 40..65 from the forest that won the search."""
+    return _age_curve(tuned_forest(spark, data_dir)[1], prepared_profile_rows(spark, data_dir))
 
 
 def apply_cleaning_params_job(spark: SparkSession, data_dir: str) -> DataFrame:
