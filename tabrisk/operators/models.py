@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
@@ -43,6 +43,8 @@ KIND_NAMES = {
     "svm": "svm",
 }
 DEFAULT_SEED = 42
+# Random Fourier features of the SVM unless its setting names another number.
+RFF_COMPONENTS = 256
 # Rows per partition when training data is laid out deterministically before a fit.
 FIT_ROWS_PER_PARTITION = 25_000
 
@@ -76,7 +78,8 @@ class ModelSetting:
     learning_rate: float | None = None
     c: float | None = None
     seed: int | None = None
-    extra: dict[str, Any] = field(default_factory=dict)
+    gamma: float | None = None  # width of the SVM's kernel
+    components: int | None = None  # size of its approximation
 
     @classmethod
     def from_row(cls, row: Mapping[str, Any]) -> "ModelSetting":
@@ -105,6 +108,8 @@ class ModelSetting:
             learning_rate=get("learning_rate"),
             c=get("c"),
             seed=get("seed"),
+            gamma=get("gamma"),
+            components=get("components"),
         )
         s.validate()
         return s
@@ -123,6 +128,10 @@ class ModelSetting:
             bad("n_estimators", self.n_estimators, "1..1000")
         if self.c is not None and not self.c > 0:
             bad("c", self.c, "> 0")
+        if self.gamma is not None and not self.gamma > 0:
+            bad("gamma", self.gamma, "> 0")
+        if self.components is not None and not self.components >= 1:
+            bad("components", self.components, ">= 1")
         if self.learning_rate is not None and not 0 < self.learning_rate <= 1:
             bad("learning_rate", self.learning_rate, "(0, 1]")
         if self.min_info_gain is not None and not 0 <= self.min_info_gain <= 0.5:
@@ -334,7 +343,6 @@ def fit_classifier(
     features: Sequence[str] = tuple(FEATURES),
     label: str = LABEL,
     key: str = KEY,
-    rff_components: int = 256,
 ) -> FittedClassifier:
     """Fit a setting on prepared training rows (key, features, label), repeatably.
 
@@ -351,7 +359,8 @@ def fit_classifier(
     laid_out = deterministic_layout(train.select(key, *features, F.col(label).cast("double")), key,
                                     rows=stats["n"])
     if setting.kind == "svm":
-        rff = fit_rff(laid_out, features, setting.effective_seed, rff_components)
+        components = setting.components if setting.components is not None else RFF_COMPONENTS
+        rff = fit_rff(laid_out, features, setting.effective_seed, components, setting.gamma)
         c = setting.c if setting.c is not None else 1.0
         svc = LinearSVC(featuresCol="rff", labelCol=label, regParam=1.0 / (c * stats["n"]),
                         standardization=False, maxIter=200)

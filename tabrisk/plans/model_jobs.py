@@ -79,8 +79,13 @@ def random_forest_job(spark: SparkSession, data_dir: str, setting: ModelSetting
 
 
 def gradient_boosting_job(spark: SparkSession, data_dir: str, setting: ModelSetting | None = None) -> DataFrame:
-    """Boosted trees (90 rounds, depth 3, rate 0.1, logistic loss) scored on the test side."""
-    return _fit_and_score_test(spark, data_dir, setting or ModelSetting("gradient_boosting"))[1]
+    """Boosted trees (90 rounds, depth 3, rate 0.1, logistic loss) scored on the test side.
+
+    The importances of the features are written as a table beside the scores.
+    """
+    fitted, scored = _fit_and_score_test(spark, data_dir, setting or ModelSetting("gradient_boosting"))
+    materialize(spark.createDataFrame(fitted.importances(), IMPORTANCE_SCHEMA), "boosting_importances")
+    return scored
 
 
 def rbf_svm_job(spark: SparkSession, data_dir: str, setting: ModelSetting | None = None) -> DataFrame:

@@ -115,7 +115,7 @@ def test_rbf_svm_separates_a_disc(spark):
     df = spark.createDataFrame(pts, "record_id long, x double, y double, cardio double")
     df = random_split(df, "record_id", 1)
     train, test = df.where("side = 'train'"), df.where("side = 'test'")
-    rbf = fit_classifier(train, ModelSetting("svm", c=10.0, seed=3), features=["x", "y"], rff_components=128)
+    rbf = fit_classifier(train, ModelSetting("svm", c=10.0, seed=3, components=128), features=["x", "y"])
     assert auc_of(rbf.score(test, keep=["cardio"])) > 0.95
     vec = VectorAssembler(inputCols=["x", "y"], outputCol="features")
     lin = LinearSVC(labelCol="cardio", regParam=0.0001).fit(vec.transform(train))
