@@ -12,6 +12,7 @@ never gathered in one place; sorting by the order columns gives the finished cha
 from __future__ import annotations
 
 import json
+import math
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -37,14 +38,33 @@ def canonical_json(value: Any) -> str:
             return [plain(x) for x in v]
         return int(v) if isinstance(v, float) and v.is_integer() else v
 
-    return json.dumps(plain(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    text = json.dumps(plain(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    # Half of a character pair is no text of its own, but its escape is valid JSON.
+    return text.encode("utf-8", "backslashreplace").decode("utf-8")
 
 
-def schema_errors(value: Any, schema: dict, at: str = "$") -> list[str]:
+def parsed_json(text: str) -> Any:
+    """The value of a JSON text; ValueError for anything else, `NaN` and endless numbers included."""
+
+    def finite(number: str) -> float:
+        if math.isinf(value := float(number)):
+            raise ValueError(f"{number} is out of range")
+        return value
+
+    def refuse(name: str) -> None:
+        raise ValueError(f"{name} is not JSON")
+
+    return json.loads(text, parse_float=finite, parse_constant=refuse)
+
+
+def schema_errors(value: Any, schema: dict | bool, at: str = "$") -> list[str]:
     """Where a value breaks a JSON schema: types, enum, required, properties, items and bounds.
 
-    A reference to another call's result fits any schema.
+    A reference to another call's result fits any schema, and so does everything if the schema is
+    true; nothing fits if it is false.
     """
+    if isinstance(schema, bool):
+        return [] if schema else [f"{at}: not allowed"]
     if isinstance(value, dict) and set(value) == {REFERENCE}:
         return []
     kinds = schema.get("type", [])
@@ -78,14 +98,22 @@ def schema_errors(value: Any, schema: dict, at: str = "$") -> list[str]:
 
 def write_call(call_id: str | None, name: str | None, arguments: str | None, schema: str | None) -> tuple[str, list[str]]:
     """A call as canonical JSON, and what is wrong with its arguments."""
+    errors: list[str] = []
     try:
-        value, errors = json.loads(arguments or "{}"), []
+        value = parsed_json(arguments or "{}")
+        # Writing it out once shows whether it can be written at all.
+        canonical_json(value)
+    except RecursionError:
+        value, errors = arguments, ["$: nested too deeply"]
     except ValueError:
         value, errors = arguments, ["$: not JSON"]
     if schema is None:
         errors = [*errors, "$: unknown tool"]
     elif not errors:
-        errors = schema_errors(value, json.loads(schema))
+        try:
+            errors = schema_errors(value, parsed_json(schema))
+        except (ValueError, TypeError, AttributeError, RecursionError):
+            errors = ["$: the tool's schema is not valid"]
     return canonical_json({"arguments": value, "id": call_id, "name": name, "type": "call"}), sorted(errors)
 
 

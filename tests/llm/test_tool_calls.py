@@ -1,6 +1,8 @@
 import json
 
-from tabrisk.llm.tool_calls import canonical_json, format_chats, schema_errors
+import pytest
+
+from tabrisk.llm.tool_calls import canonical_json, format_chats, schema_errors, write_call
 
 # Chat turns, tools and arguments are made up for these tests.
 SCHEMA = {
@@ -97,3 +99,28 @@ def test_schema_and_canonical_form():
     assert schema_errors({"city": "x", "days": True}, SCHEMA) == ["$.days: not of type integer"]
     assert schema_errors([1, "a"], {"type": "array", "items": {"type": ["string", "null"]}}) == ["$[0]: not of type string/null"]
     assert canonical_json({"b": 1.0, "a": [None, 0.5, {"d": "é", "c": True}]}) == '{"a":[null,0.5,{"c":true,"d":"é"}],"b":1}'
+
+
+@pytest.mark.parametrize(
+    "arguments, schema, problem",
+    [
+        ('{"a":1}', "{not json", "schema is not valid"),
+        ('{"a":1}', '{"type":"object","required":3}', "schema is not valid"),
+        ('{"a":1}', '{"properties":{"a":true}}', None),
+        ('{"a":1}', '{"properties":{"a":false}}', "not allowed"),
+        ("[" * 100_000 + "]" * 100_000, "{}", "nested too deeply"),
+        ('{"a":"\\ud800"}', "{}", None),
+        ('{"a":NaN}', "{}", "not JSON"),
+        ('{"a":-Infinity}', "{}", "not JSON"),
+        ('{"a":1e999}', "{}", "not JSON"),
+    ],
+)
+def test_odd_calls_are_reported_and_written_as_json(arguments, schema, problem):
+    """Made-up arguments and schemas, each broken in another way."""
+
+    def refuse(name):
+        raise AssertionError(name)
+
+    written, problems = write_call("c", "tool", arguments, schema)
+    assert json.loads(written.encode("utf-8"), parse_constant=refuse)["id"] == "c"
+    assert (problem is None) == (problems == []) and (problem or "") in " ".join(problems)
