@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabrisk.llm.components import saved
@@ -85,10 +85,12 @@ def _sized(df: DataFrame) -> DataFrame:
 
 
 def benchmark_windows(benchmark: DataFrame, text: str, key: str, window: int) -> DataFrame:
-    """Per window of each benchmark text: size, hash, item, position, and the words in it.
+    """Per window of each benchmark text: size, item, position, the words in it, and two hashes.
 
-    A template in which most words are placeholders says too little: such a window is `exact`,
-    and its hash is that of the words themselves.
+    `copy` is the hash of the words themselves and `hash` that of the template. A template in
+    which most words are placeholders says too little: such a window is `exact`, and both hashes
+    are that of the words. Windows that several items share, like those of a common instruction,
+    are left out, unless an item has no others.
     """
     plain = benchmark.select(F.col(key).alias("item"), plain_text(F.col(text)).alias("plain")).distinct()
     split = plain.select(
@@ -104,7 +106,10 @@ def benchmark_windows(benchmark: DataFrame, text: str, key: str, window: int) ->
     )
     exact = 2 * F.size(F.filter("template", _is_slot)) > F.col("size")
     key = F.when(exact, F.xxhash64("literal")).otherwise(F.xxhash64("template"))
-    return cut.select("item", "size", "at", "words", "template", exact.alias("exact"), key.alias("hash"))
+    found = saved(cut.select("item", "size", "at", "literal", "template", exact.alias("exact"), key.alias("hash"), F.xxhash64("literal").alias("copy")))
+    shared = found.groupBy("hash").agg((F.min("item") != F.max("item")).alias("shared"))
+    marked = found.join(shared, "hash").withColumn("shared", F.coalesce("shared", F.lit(False)))
+    return marked.withColumn("alone", ~F.min("shared").over(Window.partitionBy("item"))).where("NOT (shared AND alone)").drop("shared", "alone")
 
 
 def find_benchmark_texts(
@@ -132,32 +137,32 @@ def find_benchmark_texts(
     items = saved(benchmark_windows(benchmark, item_text, item_key, window))
     loose = F.when(~F.col("exact"), F.col("at"))
     totals = items.groupBy("item").agg(F.count_distinct("at").alias("total"), F.count_distinct(loose).alias("total_loose"))
-    kinds = items.select("size", "exact").distinct().collect()  # at most two for each size up to `window`
-    known = items.select("hash", "item", F.col("at").alias("item_at"), "exact").distinct()
+    sizes = [r["size"] for r in items.select("size").distinct().collect()]  # none above `window`
+    known = items.select(F.explode(F.array("hash", "copy")).alias("hash"), "item", F.col("at").alias("item_at"), "exact").distinct()
 
     source = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
     split = source.select("doc", "text_hash", plain_text(F.col("text")).alias("plain")).select(
         "doc", "text_hash", _words(template_text(F.col("plain"))).alias("template"), _literal_words(F.col("plain")).alias("literal")
     )
     runs = [
-        F.transform(_windows(F.col("literal" if k["exact"] else "template"), k["size"]), lambda h, i: F.struct(i.alias("at"), h.alias("hash")))
-        for k in kinds
+        F.transform(_windows(F.col(words), size), lambda h, i: F.struct(i.alias("at"), h.alias("hash")))
+        for size in sizes for words in ("literal", "template")
     ]
     cut = split.select("doc", "text_hash", F.inline(F.concat(F.array().cast("array<struct<at:int,hash:bigint>>"), *runs)))
     hits = saved(cut.join(_sized(known), "hash").drop("hash").distinct())
 
     # Values behind placeholders, for hits whose window has any.
-    slotted = items.where(~F.col("exact") & F.exists("template", _is_slot)).select("item", F.col("at").alias("item_at"), "words", "template")
+    slotted = items.where(~F.col("exact") & F.exists("template", _is_slot)).select("item", F.col("at").alias("item_at"), "literal", "template")
     to_compare = saved(hits.join(_sized(slotted), ["item", "item_at"]))
     wanted = to_compare.select(F.col("doc").alias("d"), F.col("text_hash").alias("h")).distinct()
     texts = source.join(_sized(saved(wanted)), F.col("doc").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("h")), "left_semi")
     own = texts.dropDuplicates(["doc", "text_hash"]).select(
-        F.col("doc").alias("d"), F.col("text_hash").alias("h"), _words(plain_text(F.col("text"))).alias("own")
+        F.col("doc").alias("d"), F.col("text_hash").alias("h"), _literal_words(plain_text(F.col("text"))).alias("own")
     )
     pairs = F.zip_with(
-        F.arrays_zip("words", "template"),
-        F.slice("own", F.col("at") + 1, F.size("words")),
-        lambda a, b: F.struct(a["words"].alias("old"), b.alias("new"), _is_slot(a["template"]).alias("slot")),
+        F.arrays_zip("literal", "template"),
+        F.slice("own", F.col("at") + 1, F.size("literal")),
+        lambda a, b: F.struct(a["literal"].alias("old"), b.alias("new"), _is_slot(a["template"]).alias("slot")),
     )
     offset = F.col("at") - F.col("item_at")
     compared = saved(

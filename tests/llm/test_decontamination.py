@@ -95,3 +95,19 @@ def test_given_documents_match_a_plain_search(spark, small_dir):
     want = {(d.doc_id, i) for d in docs.collect() for i, t in items if t in " ".join(d.text.lower().split())}
     got = {(r.doc_id, r.item_id) for r in contaminated_documents(docs, benchmark).collect()}
     assert got == want and want
+
+
+def test_copies_in_other_letters_and_lines_are_found(spark):
+    copies = [ITEM.lower(), ITEM.upper(), ITEM.replace(" ", "\n"), ITEM.replace(" and ", "\n\n and  "), ITEM.title()]
+    docs = [(i, FILLER + c + "\n" + FILLER, 0) for i, c in enumerate(copies)]
+    found = contaminated_documents(*tables(spark, docs, [(1, ITEM, "x")])).collect()
+    assert sorted((r["doc_id"], r["changed"]) for r in found) == [(i, False) for i in range(len(copies))]
+
+
+def test_a_shared_instruction_alone_reports_nothing(spark):
+    instruction = "Read the following question with care, think about it step by step, and then write down only the letter of the right answer. "
+    questions = ["Which river flows through the old town of Heidelberg in Germany?", "Why do whales have to come up to the surface of the sea so often?"]
+    benchmark = [(i, instruction + q, "x") for i, q in enumerate(questions)]
+    docs = [(0, FILLER + instruction + questions[0], 0), (1, FILLER + instruction + FILLER, 0), (2, questions[1], 0)]
+    found = contaminated_documents(*tables(spark, docs, benchmark)).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(0, 0), (2, 1)]
