@@ -39,7 +39,7 @@ LEVELS = 8
 # Least share of equal tokens of a candidate: 4.5 standard deviations below a similarity of 0.85.
 MARGIN = 4.5
 # Documents of a cluster that all others of it are compared with in one round.
-BLOCK = 256
+BLOCK = 1024
 
 
 def word_runs(text: str | None, words: int = 3) -> np.ndarray:
@@ -248,7 +248,7 @@ def confirmed_groups(members: DataFrame, similarity: float, words: int = 3) -> D
         banded = waiting.withColumn("band", F.pmod("same", F.lit(blocks)))
         block = saved(banded.withColumn("rank", rank).where(F.col("rank") <= BLOCK).drop("rank"))
         asked = block.groupBy("cluster").agg(F.first("size").alias("size"), F.collect_set("band").alias("bands"))
-        parts = F.ceil(F.col("size") / (16 * BLOCK)).cast("int")
+        parts = F.ceil(F.col("size") / (4 * BLOCK)).cast("int")
         own_part = F.array(F.pmod(F.xxhash64("same"), parts).cast("int"))
         # Places are settled on short rows, and then the texts move there.
         places = (
