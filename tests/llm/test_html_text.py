@@ -1,5 +1,6 @@
 import html
 import re
+import time
 
 from tabrisk.llm.html_text import main_text, page_texts
 
@@ -28,6 +29,39 @@ def test_text_beside_article_elements_and_in_wrappers_of_its_own():
     assert main_text(wrapped) == f"Title {long.strip()} Short one. Short two."
 
 
+LONG = " ".join(["This is a sentence of the story that goes on for a good while."] * 3)
+
+
+def test_names_of_parts_decide_only_as_a_whole():
+    for name in ("content no-sidebar", "related-work", "share-price", "with-comments"):
+        assert main_text(f'<div class="{name}"><p>{LONG}</p></div>') == LONG
+        assert main_text(f'<article><p>{LONG}</p><section class="{name}"><p>More.</p></section></article>') == f"{LONG} More."
+    for name in ("sidebar", "post cookie-notice", "related-posts", "sidebar_left"):
+        assert main_text(f'<article><p>{LONG}</p><div class="{name}"><p>More.</p></div></article>') == LONG
+
+
+def test_menu_that_never_ends():
+    assert main_text(f"<nav><ul><li>Home<li>News</ul><div><h1>Title</h1><p>{LONG}</p></div>") == f"Title {LONG}"
+
+
+def test_short_opening_paragraphs():
+    opening = "<h1>Title</h1><p>By A. B.</p><p>Monday.</p><p>It rained.</p><p>Hard.</p>"
+    assert main_text(f"<ul><li>Home</li><li>News</li></ul>{opening}<p>{LONG}</p>") == f"Title By A. B. Monday. It rained. Hard. {LONG}"
+
+
+def test_notice_beside_an_article():
+    notice = "By reading on you accept the terms of this site, which may change at any time without a further word."
+    assert main_text(f"<div>{notice}</div><article><p>{LONG}</p></article><div>{notice}</div>") == LONG
+
+
+def test_long_broken_pages_take_little_time():
+    for part in ("<a", "<!--", "<a href='", '<a b="c" ', "</", "<!", "<?", "&#", "<p <", "<![CDATA["):
+        for end in ("", ">", "<p>end</p>"):
+            started = time.process_time()
+            main_text(f"<p>{LONG}</p>" + part * (1_000_000 // len(part)) + end)
+            assert time.process_time() - started < 10, (part, end)
+
+
 def test_odd_pages():
     assert main_text(None) == main_text("") == main_text("<br>") == main_text("<nav>x</nav>") == ""
     assert main_text("just text") == "just text"
