@@ -5,8 +5,9 @@ them, a string near a word like `credential` or `bearer` is measured: zstandard
 surrounding text with and without it, primed with a dictionary of common identifiers. Names and
 words cost few extra bytes; strings that cost about as much as random ones of the same length and
 alphabet are reported. Short words cost no less than random letters, so letter pairs tell them apart. The
-search goes on from each reported string to those close to it, and a private key block with such
-a string is reported as a whole.
+search goes on from each reported string over line ends and marks to the next one, and a private
+key block with such a string is reported as a whole. Paths, addresses and names made of words, UUIDs
+and named checksums are no secrets.
 """
 
 from __future__ import annotations
@@ -42,11 +43,19 @@ CONTEXT = re.compile(
 )
 REACH = 48  # characters between a string and a context word, or a reported string, that count as near
 AROUND = 512  # characters of surrounding text on either side
-MIN_LENGTH = 16
+MIN_LENGTH = 12
 STRING = re.compile(rf"[A-Za-z0-9+/_.=-]{{{MIN_LENGTH},}}")
 MIXED = re.compile(r"[0-9].*[A-Za-z]")  # a digit that is not just a name's ending
+JOINTS = re.compile(r"[/._=-]+")  # between the parts of a path, an address or a name
+PUBLIC = re.compile(
+    r"[0-9a-f]{8}-(?:[0-9a-f]{4}-){3}[0-9a-f]{12}"  # UUID
+    r"|(?:sha[0-9]+|md5)[-=].*"  # checksum with its kind
+    r"|[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T_-][0-9.-]*Z?)?",  # date and time
+    re.I | re.A,
+)
+CHECKSUM_NAME = re.compile(r"(?:sha-?[0-9]+|md5|checksum|integrity|digest)[\"']?\s?[:=]\s?[\"']?$", re.I | re.A)
 # A private key between its marks; one without an end mark is followed from string to string.
-KEY_BLOCK = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----\s*((?:[^-]++|-(?!----))++)-----END")
+KEY_BLOCK = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----((?:[^-]++|-(?!----))++)-----END")
 MIN_EXTRA_SHARE = 0.8  # extra compressed bytes of a reported string, as a share of a random one's
 # From the smallest on; a string is compared with random ones of the first that has all its characters.
 ALPHABETS = tuple(
@@ -105,8 +114,8 @@ def _random_cost(alphabet: str, length: int) -> int:
     return extra_bytes("".join(random.Random(length).choices(alphabet, k=length)), 0, length)
 
 
-def _is_word_like(value: str) -> bool:
-    """Whether the letter pairs are likelier in words than in random letters."""
+def _word_odds(value: str) -> float:
+    """How much likelier the letter pairs are in words than in random letters; above 0 for words."""
     odds = 0.0  # logarithms of how much likelier each kind of pair is in words
     for a, b in zip(value, value[1:]):
         if a.isalpha() and b.isalpha():
@@ -117,12 +126,22 @@ def _is_word_like(value: str) -> bool:
                 odds += 1.4
             elif pair not in OTHER_PAIRS:
                 odds -= 2.5
-    return odds > 0
+    return odds
+
+
+def _is_name(part: str) -> bool:
+    """Whether a part of a path or name is a word, a number or an abbreviation, with one rare letter pair at most."""
+    if len(part) < 4 or part.isdigit() or part.lower() in IDENTIFIERS:
+        return True
+    return not MIXED.search(part) and _word_odds(part) > -3
 
 
 def _is_random(text: str, start: int, end: int) -> bool:
     value = text[start:end]
-    if not MIXED.search(value) and _is_word_like(value):
+    if PUBLIC.fullmatch(value) or CHECKSUM_NAME.search(text[max(0, start - 16) : start]):
+        return False
+    parts = JOINTS.split(value)
+    if (len(parts) > 1 and all(map(_is_name, parts))) or (not MIXED.search(value) and _word_odds(value) > 0):
         return False
     characters = set(value)
     alphabet = next(a for known, a in ALPHABETS if characters <= known)
@@ -133,16 +152,21 @@ def _random_between(text: str, start: int, end: int) -> list[tuple[int, int]]:
     """Random strings in text[start:end], which lies between two context words or an end of the text."""
     strings = [m.span() for m in STRING.finditer(text, start, end)]
     measured: dict[tuple[int, int], bool] = {}
-    near = start if start else -inf
+
+    def follows(a: int, b: int) -> bool:
+        """Whether only line ends and marks part a string from a reported one."""
+        return b - a <= REACH and not any(map(str.isalnum, text[a:b]))
+
+    last = -inf
     for a, b in strings:
-        if a - near <= REACH:
+        if (start and a - start <= REACH) or (last >= 0 and follows(last, a)):
             measured[a, b] = _is_random(text, a, b)
-            near = b if measured[a, b] else near
-    near = end if end < len(text) else inf
+            last = b if measured[a, b] else last
+    last = inf
     for a, b in reversed(strings):
-        if (a, b) not in measured and near - b <= REACH:
+        if (a, b) not in measured and ((end < len(text) and end - b <= REACH) or (last < inf and follows(b, last))):
             measured[a, b] = _is_random(text, a, b)
-        near = a if measured.get((a, b)) else near
+        last = a if measured.get((a, b)) else last
     return sorted(span for span, found in measured.items() if found)
 
 
@@ -153,7 +177,7 @@ def _novel(text: str) -> list[tuple[int, int]]:
     starts, ends = [0, *(b for _, b in words)], [*(a for a, _ in words), len(text)]
     found = [span for a, b in zip(starts, ends) if b - a >= MIN_LENGTH for span in _random_between(text, a, b)]
     for block in KEY_BLOCK.finditer(text):
-        start, end = block.start(1), block.start(1) + len(block.group(1).rstrip())
+        start, end = block.end(1) - len(block.group(1).lstrip()), block.start(1) + len(block.group(1).rstrip())
         rest = [s for s in found if s[1] <= start or s[0] >= end]
         if len(rest) < len(found):
             found = sorted([*rest, (start, end)])
