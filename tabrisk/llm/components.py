@@ -31,7 +31,16 @@ def _star(links: DataFrame, larger: bool) -> DataFrame:
     else:
         moved = links.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         moved = moved.union(low.select("a", F.col("low").alias("b")))
-    return moved.where("a > b").distinct()
+    return moved.where("a > b")
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether each node has either one smaller neighbour or only larger ones."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up")).union(
+        links.select("b", F.lit(0), F.lit(1))
+    )
+    counts = ends.groupBy("node").agg(F.sum("down").alias("down"), F.max("up").alias("up"))
+    return counts.where("down > 1 or (down = 1 and up = 1)").isEmpty()
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -44,12 +53,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     links = saved(
         links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
     )
-    before = None
-    while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
-        links = saved(_star(_star(links, larger=True), larger=False))
+    while not _are_stars(links):
+        links = saved(_star(_star(links, larger=True), larger=False).distinct())
     members = links.select(F.col("a").alias("node"), F.col("b").alias("root"))
     return members.union(links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())

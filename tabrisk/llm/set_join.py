@@ -241,7 +241,7 @@ def confirmed_groups(members: DataFrame, similarity: float, words: int = 3) -> D
     members = saved(members)
     sizes = members.groupBy("cluster").agg(F.count("*").alias("size"))
     waiting = members.join(sizes, "cluster").select("cluster", "same", "size")
-    links, blocks = None, 1
+    roots, blocks = None, 1
     while True:
         # Hashes of sets are random, so the smallest of them are a random choice.
         rank = F.row_number().over(Window.partitionBy("cluster", "band").orderBy("same"))
@@ -263,8 +263,9 @@ def confirmed_groups(members: DataFrame, similarity: float, words: int = 3) -> D
             .repartition("place").sortWithinPartitions("place", F.col("queried").desc())
             .select("place", "queried", "same", "text").mapInArrow(_confirm(round(100 * similarity), words), "a long, b long")
         )
-        links = saved(found if links is None else links.union(found))
-        roots = saved(component_roots(links).select(F.col("node").alias("same"), "root"))
+        # What earlier rounds have connected goes on as one link from each member to its root.
+        links = found if roots is None else found.union(roots)
+        roots = component_roots(links).select(F.col("node").alias("same"), "root")
         left = saved(waiting.where(F.col("size") > BLOCK).join(block.select("same"), "same", "left_anti"))
         if left.isEmpty():
             return roots
