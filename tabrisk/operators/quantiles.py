@@ -4,8 +4,8 @@ Exact mode builds a value histogram per column: the columns are unpivoted into
 (column_name, value) rows and counted with a hash aggregate that combines map-side,
 so the shuffle carries one row per distinct value per map task however many input
 rows there are. The q-quantile is then the smallest value whose cumulative count
-reaches ceil(q * n), found with a running sum over that small histogram (one window
-partition per column, sized by the column's distinct values, not by its rows).
+reaches ceil(q * n). The running sum is taken within ranges of values, so that a continuous
+column with as many distinct values as rows is spread over many tasks.
 
 The same histogram also gives quantiles of a median-filled column without touching
 the rows again: filling adds the missing count to the fill value's bin.
@@ -25,6 +25,10 @@ from pyspark.sql import functions as F
 from tabrisk.functions.units import nan_to_null
 
 
+# Ranges that each column's distinct values are dealt into, about equally many in each.
+RANGES = 128
+
+
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(column_name, value, n) for every distinct value of each column.
 
@@ -41,6 +45,31 @@ def _rank_target(q: float, total):
     return F.ceil(F.lit(Decimal(repr(float(q)))) * total.cast("decimal(20,0)"))
 
 
+def running_counts(counts: DataFrame, group: str, value: str, n: str) -> DataFrame:
+    """Per value of each group, the rows up to and including it: (group, value, cum, total).
+
+    `counts` has one row per distinct non-missing value. A sketch splits each group's values into
+    ranges; counts are summed within a range and added to those of the ranges before it. Only the
+    splits and the sums per range, `RANGES` a group, are broadcast.
+    """
+    steps = [i / RANGES for i in range(1, RANGES)]
+    # The condition keeps the counts in this branch, so that both read the same shuffle.
+    splits = counts.where(F.col(n) > 0).groupBy(group).agg(F.percentile_approx(value, steps, 10 * RANGES).alias("splits"))
+    place = F.size(F.filter("splits", lambda s: s < F.col(value)))
+    placed = counts.join(F.broadcast(splits), group).select(group, value, n, place.alias("range"))
+    sums = placed.groupBy(group, "range").agg(F.sum(n).alias("inside"))
+    whole = Window.partitionBy(group)
+    before = sums.select(
+        group, "range",
+        (F.sum("inside").over(whole.orderBy("range")) - F.col("inside")).alias("before"),
+        F.sum("inside").over(whole).alias("total"),
+    )
+    running = Window.partitionBy(group, "range").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return placed.join(F.broadcast(before), [group, "range"]).select(
+        group, value, (F.col("before") + F.sum(n).over(running)).alias("cum"), "total"
+    )
+
+
 def quantiles_from_counts(counts: DataFrame, probs: Mapping[str, float],
                           with_missing: bool = True) -> DataFrame:
     """Exact lower quantiles from a value histogram.
@@ -50,15 +79,7 @@ def quantiles_from_counts(counts: DataFrame, probs: Mapping[str, float],
     with no value. Returns (column_name, n, missing, <name>...); without `with_missing`,
     only columns with a value appear and `missing` is left out.
     """
-    present = counts.where(F.col("value").isNotNull())
-    per_column = Window.partitionBy("column_name")
-    running = per_column.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = present.select(
-        "column_name",
-        "value",
-        F.sum("n").over(running).alias("cum"),
-        F.sum("n").over(per_column).alias("total"),
-    )
+    ranked = running_counts(counts.where(F.col("value").isNotNull()), "column_name", "value", "n")
     picks = [
         F.min(F.when(F.col("cum") >= _rank_target(q, F.col("total")), F.col("value"))).alias(name)
         for name, q in probs.items()

@@ -5,7 +5,7 @@ import math
 import pytest
 
 from tabrisk.operators.cleaning import fit_cleaning, impute_median, range_filter, trim_outliers
-from tabrisk.operators.quantiles import approx_quantiles, exact_quantiles
+from tabrisk.operators.quantiles import RANGES, approx_quantiles, exact_quantiles, running_counts
 
 
 def test_lower_median_fills_null_and_nan(spark):
@@ -35,6 +35,20 @@ def test_quantiles_are_lower_and_values_of_the_column(spark):
     assert (q.lo, q.mid, q.hi) == (3.0, 4.0, 9.0)
 
 
+def test_running_counts_over_many_ranges(spark):
+    # Continuous with a long tail, whole numbers with many rows each, and a constant.
+    values = {"tail": [math.exp(i % 977 / 40) + i / 9000 for i in range(9000)], "whole": [i % 7 for i in range(900)], "one": [4.0]}
+    rows = [(name, float(v)) for name, column in values.items() for v in column]
+    counts = spark.createDataFrame(rows, "name string, x double").groupBy("name", "x").count()
+    got = {(name, x): (cum, total) for name, x, cum, total in running_counts(counts, "name", "x", "count").collect()}
+    expected = {}
+    for name, column in values.items():
+        for at, v in enumerate(sorted(column), 1):
+            expected[name, float(v)] = (at, len(column))
+    assert got == expected
+    assert len(set(values["tail"])) > 10 * RANGES
+
+
 def test_approx_quantiles_within_rank_error(spark):
     n = 20000
     df = spark.range(n).selectExpr("id as k", "cast((id * 7919) % 20011 as double) as x")
