@@ -17,6 +17,7 @@ from tabrisk.operators.models import (
     assemble_features,
     fit_classifier,
 )
+from tabrisk.operators.scenarios import SWEEPABLE, expand_scenarios
 from tabrisk.operators.split import exact_split, fold_assignment, random_split
 from tabrisk.operators.tuning import cross_validated_search, forest_grid
 from tabrisk.plans import inputs
@@ -24,6 +25,7 @@ from tabrisk.plans.scenario_jobs import prepared_profile_rows
 from tabrisk.schema import FEATURES, KEY, LABEL
 from tabrisk.session import materialize
 from tabrisk.sources import intake
+from tabrisk.sources.profiles import scenario_values
 
 SPLIT_SEED = 42
 FOLD_SEED = 42
@@ -208,6 +210,31 @@ def score_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("profile_id", F.col("score").alias("probability"), "prediction")
 
 
+def best_changes(model: FittedClassifier, profiles: DataFrame, values: DataFrame) -> DataFrame:
+    """For each profile, grid and swept column, the value that brings the predicted risk lowest.
+
+    `profiles` and `values` are as for `expand_scenarios`. Of values with equal risk the one
+    nearest to the profile's own counts, then the smaller. Columns that cannot be swept are
+    left out. `best_risk` may be above `risk_now` if the sweep lacks the profile's own value.
+    """
+    sweep = ["grid_name", "column_name"]
+    changes = expand_scenarios(profiles, values.where(F.col("column_name").isin(SWEEPABLE)), keep=[*sweep, "own_value", "new_value"])
+    scored = model.score(changes, key="profile_id", keep=[*sweep, "own_value", "new_value"])
+    distance = F.abs(F.col("new_value") - F.col("own_value"))
+    best = scored.groupBy("profile_id", *sweep).agg(F.min(F.struct("score", distance.alias("distance"), "new_value")).alias("best"))
+    now = model.score(profiles, key="profile_id").select("profile_id", F.col("score").alias("risk_now"))
+    return best.join(now, "profile_id").select(
+        "profile_id", *sweep, "risk_now", F.col("best.new_value").alias("best_value"), F.col("best.score").alias("best_risk")
+    )
+
+
+def best_change_per_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which value in each what-if sweep would bring a user's predicted risk lowest."""
+    model, _ = default_forest(spark, data_dir)
+    values = scenario_values(inputs.scenario_grid(spark, data_dir))
+    return best_changes(model, prepared_profile_rows(spark, data_dir, keep_raw=True), values)
+
+
 def _age_curve(model: FittedClassifier, profiles: DataFrame) -> DataFrame:
     """Each profile scored at every whole age of CURVE_AGES, other features held."""
     spark = profiles.sparkSession
