@@ -7,13 +7,15 @@ drops a pair as soon as the sum passes the limit.
 
 To share this work among tasks the bits are cut into one block more than the limit. Two
 fingerprints within the limit agree in at least one whole block, so there is one trie for each
-block, which has that block's bits on top, and tasks get whole subtrees below them.
+block, which has that block's bits on top, and tasks get whole subtrees below them. Where many
+fingerprints lie below one node, it is split into the pairs of its descendants that are still
+within the limit, and tasks get those.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -26,8 +28,9 @@ from tabrisk.llm.components import component_roots, saved
 
 BITS = 64
 SEED = 42
-# A subtree with more fingerprints than this is joined by flipped bits, without gathering it.
-SUBTREE_LIMIT = 1024
+# A pair of trie nodes with more fingerprints than this is split into pairs this many bits further down.
+NODE_ROWS = 2048
+SPLIT_BITS = 4
 # Fingerprints held by a task at a time, and possible pairs below the subtrees walked together.
 WALK_ROWS = 100_000
 WALK_PAIRS = 1_000_000
@@ -68,16 +71,22 @@ def fingerprint_column(text: Column, words: int = 3) -> Column:
     return run(text)
 
 
-def trie_pairs(values: np.ndarray, starts: np.ndarray, top: int, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+def trie_pairs(
+    values: np.ndarray, starts: np.ndarray, top: int, max_bits: int, second: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Positions of all pairs of fingerprints within `max_bits` below the same subtree.
 
-    `values` are distinct unsigned fingerprints in order; `starts` are the positions where the
-    subtrees begin, in which the `top` leading bits are equal.
+    `starts` are the positions where the subtrees begin. Each holds distinct unsigned
+    fingerprints in order, whose `top` leading bits are equal. Where `second` is not the start,
+    the subtree is a pair of nodes, the second of which begins there, and only pairs between
+    the two are returned.
     """
     ends = np.append(starts[1:], len(values))
+    second = starts if second is None else second
     kept = ends - starts > 1
     # A row is a pair of nodes: the ranges of values below each, and the bits that differ so far.
-    pairs = np.stack([starts[kept], ends[kept], starts[kept], ends[kept], np.zeros(kept.sum(), np.int64)])
+    first_end = np.where(second == starts, ends, second)
+    pairs = np.stack([starts[kept], first_end[kept], second[kept], ends[kept], np.zeros(kept.sum(), np.int64)])
     found: list[np.ndarray] = []
     for bit in range(BITS - top - 1, -1, -1):
         if not pairs.shape[1]:
@@ -133,104 +142,107 @@ def _turned(col: Column, by: int) -> Column:
     return col if by == 0 else F.shiftleft(col, by).bitwiseOR(F.shiftrightunsigned(col, BITS - by))
 
 
-def _walk_subtrees(max_bits: int):
-    """A function over Arrow batches sorted by block and turned fingerprint: links a, b."""
-    blocks = _blocks(max_bits)
+def _walk_nodes(max_bits: int):
+    """A function over Arrow batches of pairs of trie nodes, sorted by pair and fingerprint: links a, b.
+
+    The columns are block, depth, low, diff and turned, as in `_split`.
+    """
+    first = np.array([f for f, _ in _blocks(max_bits)])
+    top = min(width for _, width in _blocks(max_bits))
 
-    def links(block: int, turned: np.ndarray) -> pa.RecordBatch:
-        first, width = blocks[block]
-        values = turned.view(np.uint64)
-        heads = values >> np.uint64(BITS - width)
-        starts = np.flatnonzero(np.concatenate(([True], heads[1:] != heads[:-1])))
+    def links(rows: np.ndarray) -> pa.RecordBatch:
+        values = rows[4].view(np.uint64)
+        begins = np.concatenate(([True], (rows[:4, 1:] != rows[:4, :-1]).any(axis=0)))
+        starts = np.flatnonzero(begins)
         ends = np.append(starts[1:], len(values))
+        # The second node of a pair begins where the path to the fingerprint changes.
+        path = values >> (BITS - rows[1]).astype(np.uint64)
+        second = starts.copy()
+        second[rows[3][starts] != 0] = np.flatnonzero(~begins & np.concatenate(([False], path[1:] != path[:-1])))
         share = np.cumsum((ends - starts) ** 2) // (2 * WALK_PAIRS)
         label = np.arange(len(values))
         for part in np.unique(share):
-            own = starts[share == part]
-            low, high = own[0], ends[share == part][-1]
-            left, right = trie_pairs(values[low:high], own - low, width, max_bits)
+            own = share == part
+            low, high = starts[own][0], ends[own][-1]
+            left, right = trie_pairs(values[low:high], starts[own] - low, top, max_bits, second[own] - low)
             label[low:high] = low + spanning_links(high - low, left, right)
-        back = values if not first else (values >> np.uint64(first)) | (values << np.uint64(BITS - first))
+        turned = first[rows[0]].astype(np.uint64)
+        back = (values >> turned) | (values << ((np.uint64(BITS) - turned) % np.uint64(BITS)))
         moved = np.flatnonzero(label != np.arange(len(values)))
         out = [back[moved].view(np.int64), back[label[moved]].view(np.int64)]
         return pa.RecordBatch.from_arrays([pa.array(x) for x in out], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, held = 0, np.zeros(0, np.int64)
+        held = np.zeros((5, 0), np.int64)
         for batch in batches:
-            numbers = batch.column("block").to_numpy(zero_copy_only=False)
-            turned = batch.column("turned").to_numpy(zero_copy_only=False)
-            for number in np.unique(numbers).tolist():
-                if number != block:
-                    if len(held):
-                        yield links(block, held)
-                    block, held = number, np.zeros(0, np.int64)
-                held = np.concatenate((held, turned[numbers == number]))
-                if len(held) >= WALK_ROWS:
-                    # The last subtree may go on in the next batch.
-                    heads = held.view(np.uint64) >> np.uint64(BITS - blocks[block][1])
-                    cut = int(np.searchsorted(heads, heads[-1]))
-                    if cut:
-                        yield links(block, held[:cut])
-                        held = held[cut:]
-        if len(held):
-            yield links(block, held)
+            held = np.concatenate((held, np.stack([c.to_numpy(zero_copy_only=False).astype(np.int64) for c in batch.columns])), axis=1)
+            if held.shape[1] >= WALK_ROWS:
+                # The last pair of nodes may go on in the next batch.
+                cut = int(np.argmax((held[:4] == held[:4, -1:]).all(axis=0)))
+                if cut:
+                    yield links(held[:, :cut])
+                    held = held[:, cut:]
+        if held.shape[1]:
+            yield links(held)
 
     return run
 
 
-def _flipped_links(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Links between fingerprints by values that both reach with few flipped bits.
+def _split(nodes: DataFrame, max_bits: int) -> DataFrame:
+    """Pairs of trie nodes `SPLIT_BITS` further down, for each fingerprint below a pair.
 
-    Two fingerprints are within the limit if flipping f bits of one and g of the other gives
-    the same value, with f + g at most the limit. Grouping by that value needs no gathering:
-    only a fixed number of fingerprints can reach it, however many are alike.
+    `turned` is the fingerprint with its block on top, `depth` the length of both nodes' paths,
+    `diff` the bits in which the paths differ (0 if both are the same node) and `low` the smaller
+    path. Pairs whose paths differ in more than `max_bits` are dropped.
     """
-    most = (max_bits + 1) // 2
-    masks = [
-        (sum(1 << b for b in chosen), flips) for flips in range(most + 1) for chosen in combinations(range(BITS), flips)
-    ]
-    signed = [F.struct(F.lit(m - (1 << BITS) if m >> 63 else m).alias("mask"), F.lit(f).alias("flips")) for m, f in masks]
-    reached = prints.select("a", F.explode(F.array(*signed)).alias("m")).select(
-        "a", F.col("a").bitwiseXOR(F.col("m.mask")).alias("value"), F.col("m.flips").alias("flips")
-    )
-    nearest = reached.groupBy("value").agg(F.min(F.struct("flips", "a")).alias("n"), F.count("*").alias("size"))
-    return (
-        reached.join(nearest.where("size > 1"), "value")
-        .where((F.col("flips") + F.col("n.flips") <= max_bits) & (F.col("a") != F.col("n.a")))
-        .select("a", F.col("n.a").alias("b"))
+    masks = F.array(*[F.lit(m).cast("long") for m in range(1 << SPLIT_BITS) if m.bit_count() <= max_bits])
+    step = F.least(F.lit(SPLIT_BITS), BITS - F.col("depth"))
+    below = nodes.select("block", "turned", "depth", "diff", step.alias("step"), F.explode(masks).alias("mask")).where(
+        (F.bit_count("diff") + F.bit_count("mask") <= max_bits) & (F.call_function("shiftright", F.col("mask"), F.col("step")) == 0)
     )
+    diff = F.call_function("shiftleft", F.col("diff"), F.col("step")).bitwiseOR(F.col("mask"))
+    return _with_low(below.select("block", "turned", (F.col("depth") + F.col("step")).alias("depth"), diff.alias("diff")))
+
+
+def _path() -> Column:
+    return F.call_function("shiftrightunsigned", F.col("turned"), BITS - F.col("depth"))
+
+
+def _with_low(nodes: DataFrame) -> DataFrame:
+    return nodes.withColumn("low", F.least(_path(), _path().bitwiseXOR(F.col("diff"))))
 
 
 def fingerprint_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     """Links that connect all distinct fingerprints (column a) within `max_bits` of each other.
 
     Pairs that are connected through others may be left out, so the number of links stays in
-    proportion to the fingerprints.
+    proportion to the fingerprints. Pairs of trie nodes with more than `NODE_ROWS` fingerprints
+    below them are split further, so that no task holds a large subtree.
     """
     blocks = _blocks(max_bits)
     turned = prints.select(
         F.posexplode(F.array(*[_turned(F.col("a"), first) for first, _ in blocks])).alias("block", "turned")
     )
-    head = F.coalesce(
-        *[F.when(F.col("block") == k, F.shiftrightunsigned("turned", BITS - w)) for k, (_, w) in enumerate(blocks)]
-    )
-    keyed = turned.withColumn("head", head)
-    sizes = keyed.groupBy("block", "head").agg(F.count("*").alias("size")).where("size > 1")
-    keyed = saved(keyed.join(sizes, ["block", "head"]))
+    width = F.get(F.array(*[F.lit(w) for _, w in blocks]), F.col("block"))
+    nodes = _with_low(turned.select("block", "turned", width.alias("depth"), F.lit(0).cast("long").alias("diff")))
+    pair, ready = ["block", "low", "diff"], []
+    while True:
+        sizes = nodes.groupBy(pair).agg(F.count("*").alias("size"), (F.min(_path()) != F.max(_path())).alias("both"))
+        nodes = saved(nodes.join(sizes.where("size > 1 AND (diff = 0 OR both)").drop("both"), pair))
+        ready.append(nodes.where(F.col("size") <= NODE_ROWS))
+        large = nodes.where(F.col("size") > NODE_ROWS)
+        if large.isEmpty():
+            break
+        nodes = _split(large, max_bits)
+    key = ["block", "depth", "low", "diff"]
     # Adding the smallest long turns the signed order into the unsigned one.
-    small = (
-        keyed.where(F.col("size") <= SUBTREE_LIMIT)
-        .repartition("block", "head")
-        .sortWithinPartitions("block", F.col("turned").bitwiseXOR(F.lit(-(1 << 63))))
-        .select("block", "turned")
-        .mapInArrow(_walk_subtrees(max_bits), "a long, b long")
-    )
-    back = F.coalesce(
-        *[F.when(F.col("block") == k, _turned(F.col("turned"), (BITS - f) % BITS)) for k, (f, _) in enumerate(blocks)]
+    return (
+        reduce(DataFrame.unionByName, ready)
+        .repartition(*key)
+        .sortWithinPartitions(*key, F.col("turned").bitwiseXOR(F.lit(-(1 << 63))))
+        .select(*key, "turned")
+        .mapInArrow(_walk_nodes(max_bits), "a long, b long")
     )
-    large = keyed.where(F.col("size") > SUBTREE_LIMIT).select(back.alias("a")).distinct()
-    return small.union(_flipped_links(large, max_bits))
 
 
 def near_duplicates(

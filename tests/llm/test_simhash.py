@@ -60,9 +60,9 @@ def test_long_text_is_hashed_whole():
 
 
 @pytest.mark.parametrize("max_bits", [1, 2, 3])
-@pytest.mark.parametrize("limit", [1024, 4])
+@pytest.mark.parametrize("limit", [2048, 8])
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, max_bits, limit):
-    monkeypatch.setattr(simhash, "SUBTREE_LIMIT", limit)
+    monkeypatch.setattr(simhash, "NODE_ROWS", limit)
     rng = random.Random(max_bits)
     values = {0, 1, (1 << 64) - 1, 1 << 63, 3 << 62}
     for _ in range(12):
@@ -90,6 +90,20 @@ def test_trie_walk_finds_every_close_pair():
     assert len(got) == len(left)
 
 
+def test_many_fingerprints_below_one_node(spark):
+    rng = random.Random(8)
+    top = rng.getrandbits(24) << 40
+    spread = {top | rng.getrandbits(40) for _ in range(3000)}
+    dense = family(rng, top | rng.getrandbits(40), 2500, 5)
+    values = np.array(sorted(spread | dense), np.uint64)
+    near = np.bitwise_count(values[:, None] ^ values[None, :]) <= 2
+    label = simhash.spanning_links(len(values), *np.nonzero(near))
+    df = spark.createDataFrame([(as_long(v),) for v in values.tolist()], "a long")
+    found = {r.node: r.root for r in component_roots(fingerprint_links(df)).collect()}
+    roots = [found.get(as_long(v), as_long(v)) for v in values.tolist()]
+    assert len(set(zip(roots, label.tolist()))) == len(set(roots)) == len(set(label.tolist()))
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     star = [(7, i) for i in range(300, 420)]
