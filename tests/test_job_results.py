@@ -5,7 +5,7 @@ import os
 import numpy as np
 import pytest
 
-from tabrisk.plans import cleaning_jobs, explore_jobs, inputs, intake_jobs, model_jobs, report_jobs
+from tabrisk.plans import cleaning_jobs, explore_jobs, inputs, intake_jobs, model_jobs, report_jobs, scenario_jobs
 from tabrisk.schema import FEATURES, TRIMMED_RAW
 from tabrisk.streaming import jobs as stream_jobs
 from tests.compare import assert_matches_sql, canonical
@@ -83,3 +83,13 @@ def test_the_exploration_report_holds_each_part(spark, small_dir):
         assert sum(r["value"] for r in sections["category_counts"] if r["variable"] == name) == prepared
     assert sum(r["value"] for r in sections["histogram"] if r["variable"] == "age") == prepared
     assert sum(r["value"] for r in sections["bmi_map_grid"]) <= prepared
+
+
+def test_an_app_session_shows_the_chosen_model_and_all_curves(spark, small_dir):
+    rows = report_jobs.app_session_job(spark, small_dir).collect()
+    shown = {r["category"]: r["value"] for r in rows if r["section"] == "metrics"}
+    alone = model_jobs.train_and_evaluate_job(spark, small_dir).where("setting_id = 1").first()
+    assert shown and all(abs(shown[name] - alone[name]) < 1e-12 for name in shown)
+    assert abs(sum(r["value"] for r in rows if r["section"] == "importance") - 1) < 1e-9
+    profiles = scenario_jobs.prepare_profiles_job(spark, small_dir).count()
+    assert sum(r["section"] == "risk_curve" for r in rows) == 26 * profiles
