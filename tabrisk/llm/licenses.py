@@ -180,16 +180,18 @@ def scan_licences(
         .groupBy(folder.alias("folder"))
         .agg(F.min(F.struct(notice.alias("notice"), rank.alias("rank"), "path", "licence", "similarity")).alias("best"))
     )
-    above = F.transform(F.sequence(F.lit(0), F.size(parts) - 1), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
-    bare = found.where(F.col("licence").isNull() & F.col("path").isNotNull()).select("path").distinct()
+    # Directories are resolved first, so that only they, not all files, meet at the root.
+    bare = found.where(F.col("licence").isNull() & F.col("path").isNotNull()).select(folder.alias("within")).distinct()
+    names = F.split("within", "/")
+    above = F.transform(F.sequence(F.lit(0), F.size(names)), lambda n: F.array_join(F.slice(names, 1, n), "/"))
     inherited = (
-        bare.select("path", F.posexplode(above).alias("depth", "folder"))
+        bare.select("within", F.posexplode(above).alias("depth", "folder"))
         .join(stated, "folder")
-        .groupBy("path")
+        .groupBy("within")
         .agg(F.max_by("best", "depth").alias("best"))
     )
     return (
-        found.join(inherited, "path", "left")
+        found.withColumn("within", folder).join(inherited, "within", "left")
         .select(
             F.col("path").alias(path),
             F.coalesce("licence", "best.licence").alias("licence"),
