@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 
 import pytest
 from pyspark.ml.classification import LinearSVC
@@ -15,7 +16,9 @@ from tabrisk.operators.models import (
     ModelSetting,
     assemble_features,
     build_estimator,
+    deterministic_layout,
     fit_classifier,
+    limit_node_size,
 )
 from tabrisk.operators.split import random_split
 from tabrisk.plans import inputs
@@ -77,6 +80,22 @@ def test_only_large_enough_nodes_are_split(spark, share, leaves):
     assert fitted.importances() == [("x", 1.0)]
 
 
+def test_size_limited_trees_are_not_grown_below_their_large_nodes(spark):
+    # Made-up rows whose label hardly depends on x and z, so that a tree of depth 12 has hundreds of nodes.
+    draw = random.Random(5)
+    points = [(i, draw.random(), draw.random()) for i in range(2000)]
+    train = spark.createDataFrame([(i, x, z, float(draw.random() < 0.2 + 0.6 * x)) for i, x, z in points], "k int, x double, z double, y double")
+    setting = ModelSetting("decision_tree", max_depth=12, min_samples_split=0.3)
+    fitted = fit_classifier(train, setting, features=["x", "z"], label="y", key="k")
+    assert len(fitted.model.trees[0]) < 2**6
+    data = VectorAssembler(inputCols=["x", "z"], outputCol="features").transform(deterministic_layout(train, "k"))
+    deep = limit_node_size(build_estimator(setting, label="y").fit(data), 0.3, 2000, spark)
+    assert len(deep.trees[0]) > 2**7
+    scores = fitted.score(train, key="k").collect()
+    fitted.model = deep
+    assert sorted(scores) == sorted(fitted.score(train, key="k").collect())
+
+
 def test_forest_quality_repeatability_and_importances(spark, split):
     train = split.where("side = 'train'")
     test = split.where("side = 'test'")
