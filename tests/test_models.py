@@ -96,6 +96,12 @@ def test_size_limited_trees_are_not_grown_below_their_large_nodes(spark):
     assert sorted(scores) == sorted(fitted.score(train, key="k").collect())
 
 
+def test_partitions_of_a_fit_grow_instead_of_their_number(spark):
+    rows = spark.range(10).withColumnRenamed("id", "record_id")
+    partitions = [deterministic_layout(rows, rows=n).rdd.getNumPartitions() for n in (20_000, 60_000, 10_000_000, 90_000_000)]
+    assert partitions == [1, 3, 24, 90]
+
+
 def test_forest_quality_repeatability_and_importances(spark, split):
     train = split.where("side = 'train'")
     test = split.where("side = 'test'")
