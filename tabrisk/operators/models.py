@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
@@ -378,11 +379,14 @@ def fit_classifier(
     features: Sequence[str] = tuple(FEATURES),
     label: str = LABEL,
     key: str = KEY,
+    laid_out: bool = False,
 ) -> FittedClassifier:
     """Fit a setting on prepared training rows (key, features, label), repeatably.
 
     Rows are laid out by key first, so the same rows give the same model however
-    the input was partitioned. Refuses training rows with a single class.
+    the input was partitioned. The layout is kept while the fit lasts, since estimators
+    read their input several times. With `laid_out`, rows are taken as they lie, for callers
+    that fit on parts of one `deterministic_layout`. Refuses training rows with a single class.
     """
     features = list(features)
     stats = train.agg(
@@ -391,20 +395,30 @@ def fit_classifier(
     ).first()
     if stats["classes"] < 2:
         raise ValueError("training rows hold fewer than two classes; refusing to fit")
-    laid_out = deterministic_layout(train.select(key, *features, F.col(label).cast("double")), key,
-                                    rows=stats["n"])
+    rows = train.select(key, *features, F.col(label).cast("double"))
+    if laid_out:
+        return _fit(rows, setting, features, label, stats["n"])
+    rows = deterministic_layout(rows, key, rows=stats["n"]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _fit(rows, setting, features, label, stats["n"])
+    finally:
+        rows.unpersist()
+
+
+def _fit(rows: DataFrame, setting: ModelSetting, features: list[str], label: str, n: int) -> FittedClassifier:
+    """Fit a setting on `n` rows as they lie."""
     if setting.kind == "svm":
         components = setting.components if setting.components is not None else RFF_COMPONENTS
-        rff = fit_rff(laid_out, features, setting.effective_seed, components, setting.gamma)
+        rff = fit_rff(rows, features, setting.effective_seed, components, setting.gamma)
         c = setting.c if setting.c is not None else 1.0
-        svc = LinearSVC(featuresCol="rff", labelCol=label, regParam=1.0 / (c * stats["n"]),
+        svc = LinearSVC(featuresCol="rff", labelCol=label, regParam=1.0 / (c * n),
                         standardization=False, maxIter=200)
-        model = svc.fit(rff_features(laid_out, features, rff))
+        model = svc.fit(rff_features(rows, features, rff))
         return FittedClassifier("svm", model, features, rff=rff, setting=setting)
     est = build_estimator(setting, label=label)
-    data = _assembler(features).transform(laid_out)
+    data = _assembler(features).transform(rows)
     if setting.min_samples_split is not None and setting.kind != "gradient_boosting":
-        model = fit_size_limited(est, data, setting.min_samples_split, stats["n"])
+        model = fit_size_limited(est, data, setting.min_samples_split, n)
     else:
         model = est.fit(data)
     return FittedClassifier(setting.kind, model, features, setting=setting)

@@ -102,6 +102,21 @@ def test_partitions_of_a_fit_grow_instead_of_their_number(spark):
     assert partitions == [1, 3, 24, 90]
 
 
+def test_a_fit_computes_its_rows_only_twice(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    # Made-up rows: one pass counts them and their classes, one lays them out.
+    rows = spark.range(500).selectExpr("id AS k", "id % 17 / 1D AS x", "id % 2 / 1D AS y")
+    train = rows.mapInPandas(count, rows.schema)
+    fit_classifier(train, ModelSetting("random_forest", num_trees=3), features=["x"], label="y", key="k")
+    assert computed.value == 1000
+
+
 def test_forest_quality_repeatability_and_importances(spark, split):
     train = split.where("side = 'train'")
     test = split.where("side = 'test'")
