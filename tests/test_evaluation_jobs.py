@@ -70,6 +70,21 @@ def test_paired_runs_with_few_records(spark):
     assert sorted(map(tuple, got.collect())) == [(1, 2, 2, 1.0, 0.5, None), (1, 3, 1, None, None, None), (2, 3, 1, None, None, None)]
 
 
+def test_months_share_one_layout(spark, small_dir, monkeypatch):
+    prepared, _ = inputs.prepared_table(spark, small_dir)
+    dated = prepared.withColumn("month", F.expr("make_date(2024, 1 + pmod(record_id, 3), 1)")).persist()
+    got = {r["month"].month: r["auc"] for r in E.monthly_backtest(dated).collect()}
+    fitted = E.fit_classifier(dated.where("month < DATE'2024-03-01'"), E.DEFAULT_FOREST)
+    scored = fitted.score(dated.where("month = DATE'2024-03-01'"), keep=["month", "cardio"]).withColumnRenamed("cardio", "label")
+    assert got[3] == pytest.approx(E.metrics.roc_auc(scored, ["month"]).first()["auc"])
+
+    def refuse(*args, **kwargs):
+        raise AssertionError("a month's fit shuffles the table again")
+
+    monkeypatch.setattr("tabrisk.operators.models.deterministic_layout", refuse)
+    assert {r["month"].month for r in E.monthly_backtest(dated).collect()} == {2, 3}
+
+
 def test_months_are_scored_by_earlier_ones(spark, small_dir):
     rows = E.monthly_backtest_job(spark, small_dir).orderBy("month").collect()
     assert len(rows) > 12
