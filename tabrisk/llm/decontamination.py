@@ -34,17 +34,14 @@ UNITS = (
     "euro euros degree degrees watt watts volt volts percent mph kmh"
 ).split()
 
-# A private-use character in front of a word marks it as a name.
+# A private-use character in front of a word marks it as a name. Another stands for digits.
 _NAME = "\ue000"
+_DIGITS = "\ue001"
 _SPACE = r"\x20\x09-\x0D"
 
 
-def _one_of(words: list[str]) -> str:
-    return rf"(?<![^{_SPACE}])(?:{'|'.join(words)})(?![^{_SPACE}])"
-
-
 def _words(text: Column) -> Column:
-    return F.filter(F.split(text, rf"[{_SPACE}]+"), lambda w: w != "")
+    return F.array_remove(F.split(text, rf"[{_SPACE}]+"), "")
 
 
 def plain_text(text: Column) -> Column:
@@ -56,23 +53,38 @@ def plain_text(text: Column) -> Column:
     return F.lower(F.regexp_replace(marked, rf"[^\p{{L}}\p{{M}}\p{{N}}{_NAME}{_SPACE}]+", ""))
 
 
-def template_text(plain: Column) -> Column:
-    """Plain text with each number, name and unit replaced by a placeholder word."""
-    out = F.regexp_replace(plain, rf"[^{_SPACE}]*\p{{N}}[^{_SPACE}]*", "0")
-    out = F.regexp_replace(out, _one_of(NUMBER_WORDS), "0")
-    out = F.regexp_replace(out, _one_of(UNITS), "0u")
-    return F.regexp_replace(out, rf"{_NAME}[^{_SPACE}]*", "0n")
+def template_words(plain: Column) -> Column:
+    """The words of plain text, with each number, name and unit replaced by a placeholder."""
 
+    def placeholder(word: Column) -> Column:
+        named = F.concat(F.substring_index(word, _NAME, 1), F.lit("0n"))
+        return (
+            F.when(F.contains(word, F.lit(_DIGITS)) | word.isin(NUMBER_WORDS), "0")
+            .when(word.isin(UNITS), "0u")
+            .when(F.contains(word, F.lit(_NAME)), named)
+            .otherwise(word)
+        )
 
-def _windows(words: Column, size: int) -> Column:
-    """The hash of each run of `size` words, in order; none for a shorter text."""
-    runs = F.transform(F.sequence(F.lit(1), F.size(words) - size + 1), lambda i: F.xxhash64(F.slice(words, i, size)))
-    return F.when(F.size(words) >= size, runs).otherwise(F.array().cast("array<bigint>"))
+    return F.transform(_words(F.regexp_replace(plain, r"\p{N}+", _DIGITS)), placeholder)
 
 
 def _literal_words(plain: Column) -> Column:
-    """The words with their values. The sign in front keeps them apart from template words."""
-    return F.transform(_words(F.translate(plain, _NAME, "")), lambda w: F.concat(F.lit("="), w))
+    return _words(F.replace(plain, F.lit(_NAME), F.lit("")))
+
+
+def _hashes(words: Column, kind: str) -> Column:
+    """The hash of each word. The kind keeps literal words apart from template words."""
+    return F.transform(words, lambda w: F.xxhash64(F.lit(kind), w))
+
+
+def _windows(hashes: Column, size: int) -> Column:
+    """The hash of each run of `size` word hashes, in order; none for a shorter text.
+
+    It equals the hash of the run as an array, without making one for each run.
+    """
+    last = F.size(hashes) - size
+    runs = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(size)]))
+    return F.when(last >= 0, runs).otherwise(F.array().cast("array<bigint>"))
 
 
 def _is_slot(word: Column) -> Column:
@@ -94,7 +106,7 @@ def benchmark_windows(benchmark: DataFrame, text: str, key: str, window: int) ->
     """
     plain = benchmark.select(F.col(key).alias("item"), plain_text(F.col(text)).alias("plain")).distinct()
     split = plain.select(
-        "item", _words(F.col("plain")).alias("words"), _words(template_text(F.col("plain"))).alias("template"),
+        "item", _words(F.col("plain")).alias("words"), template_words(F.col("plain")).alias("template"),
         _literal_words(F.col("plain")).alias("literal"),
     )
     sized = split.withColumn("size", F.least(F.size("words"), F.lit(window))).where("size > 0")
@@ -105,8 +117,9 @@ def benchmark_windows(benchmark: DataFrame, text: str, key: str, window: int) ->
         F.slice("literal", F.col("at"), F.col("size")).alias("literal"),
     )
     exact = 2 * F.size(F.filter("template", _is_slot)) > F.col("size")
-    key = F.when(exact, F.xxhash64("literal")).otherwise(F.xxhash64("template"))
-    found = saved(cut.select("item", "size", "at", "literal", "template", exact.alias("exact"), key.alias("hash"), F.xxhash64("literal").alias("copy")))
+    copy = F.xxhash64(_hashes(F.col("literal"), "literal"))
+    key = F.when(exact, copy).otherwise(F.xxhash64(_hashes(F.col("template"), "template")))
+    found = saved(cut.select("item", "size", "at", "literal", "template", exact.alias("exact"), key.alias("hash"), copy.alias("copy")))
     shared = found.groupBy("hash").agg((F.min("item") != F.max("item")).alias("shared"))
     marked = found.join(shared, "hash").withColumn("shared", F.coalesce("shared", F.lit(False)))
     return marked.withColumn("alone", ~F.min("shared").over(Window.partitionBy("item"))).where("NOT (shared AND alone)").drop("shared", "alone")
@@ -141,14 +154,14 @@ def find_benchmark_texts(
     known = items.select(F.explode(F.array("hash", "copy")).alias("hash"), "item", F.col("at").alias("item_at"), "exact").distinct()
 
     source = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
-    split = source.select("doc", "text_hash", plain_text(F.col("text")).alias("plain")).select(
-        "doc", "text_hash", _words(template_text(F.col("plain"))).alias("template"), _literal_words(F.col("plain")).alias("literal")
+    plain = source.select("doc", "text_hash", plain_text(F.col("text")).alias("plain"))
+    hashed = plain.select(
+        "doc", "text_hash", _hashes(_literal_words(F.col("plain")), "literal").alias("literal"),
+        _hashes(template_words(F.col("plain")), "template").alias("template"),
     )
-    runs = [
-        F.transform(_windows(F.col(words), size), lambda h, i: F.struct(i.alias("at"), h.alias("hash")))
-        for size in sizes for words in ("literal", "template")
-    ]
-    cut = split.select("doc", "text_hash", F.inline(F.concat(F.array().cast("array<struct<at:int,hash:bigint>>"), *runs)))
+    runs = [_windows(F.col(words), size) for size in sizes for words in ("literal", "template")]
+    each = hashed.select("doc", "text_hash", F.explode(F.array(*runs).cast("array<array<bigint>>")).alias("run"))
+    cut = each.select("doc", "text_hash", F.posexplode("run").alias("at", "hash"))
     hits = saved(cut.join(_sized(known), "hash").drop("hash").distinct())
 
     # Values behind placeholders, for hits whose window has any.

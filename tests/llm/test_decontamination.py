@@ -1,3 +1,5 @@
+import time
+
 from tabrisk.llm.decontamination import contaminated_documents, drop_contaminated
 
 ITEM = "A train leaves Paris and travels 120 km in 3 hours before it stops in Lyon for lunch, then 120 km more."
@@ -111,3 +113,12 @@ def test_a_shared_instruction_alone_reports_nothing(spark):
     docs = [(0, FILLER + instruction + questions[0], 0), (1, FILLER + instruction + FILLER, 0), (2, questions[1], 0)]
     found = contaminated_documents(*tables(spark, docs, benchmark)).collect()
     assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(0, 0), (2, 1)]
+
+
+def test_long_words_take_linear_time(spark):
+    # Made up for the test: texts without any space, such as encoded data.
+    unspaced = "".join(chr(97 + i * i % 26) for i in range(400_000))
+    docs, benchmark = tables(spark, [(1, f"{unspaced} {ITEM}", 1), (2, unspaced, 2)])
+    began = time.monotonic()
+    assert {(r.doc_id, r.item_id) for r in contaminated_documents(docs, benchmark).collect()} == {(1, 1)}
+    assert time.monotonic() - began < 40
