@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabrisk.operators.versions import current_versions
+from tabrisk.operators.versions import current_versions_of_table
 from tabrisk.plans import inputs
 from tabrisk.session import materialize, new_table_path
 from tabrisk.sources import intake
@@ -57,7 +57,7 @@ def upsert_intake_into_checkups_job(spark: SparkSession, data_dir: str, root: st
     if before is not None:
         rows = rows.unionByName(before)
     run = uuid.uuid4().hex
-    merged = runs.write(run, "current", current_versions(rows))
+    merged = runs.write(run, "current", current_versions_of_table(rows))
     runs.write(run, "quarantine", intake.quarantine(classified))
     runs.finish(run)
     return merged
