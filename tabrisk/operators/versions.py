@@ -111,15 +111,21 @@ def version_history(
     equals NULL, NaN equals NaN); it is NULL for version 1. Rows are laid out in ranges of key
     and order. Within a range, numbers and comparisons come from a window; a record that goes on
     from an earlier range also takes the count and the last values from there. At most one
-    record goes on at each range's start, so that table is no longer than the number of ranges.
+    record goes on at each range's start, so that table is no longer than the number of ranges,
+    and only the first and last record of a range can be in it. Copies of a row share a range, so
+    they are dropped there.
     """
-    ranged = dedupe_rows(df).repartitionByRange(key, *order).withColumn("_range", F.spark_partition_id())
-    ranged = materialize(ranged, "version_ranges")
+    ranged = df.repartitionByRange(key, *order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(dedupe_rows(ranged), "version_ranges")
+    ends = ranged.groupBy("_range").agg(F.min(key).alias("first"), F.max(key).alias("last"))
+    # NULL is no minimum, but may be the key of a record.
+    ends = ends.select(F.explode(F.array("first", "last", F.lit(None))).alias("_end")).distinct()
     values = F.struct(*fields)
     inside = Window.partitionBy(key, "_range").orderBy(*order)
     earlier = Window.partitionBy(key).orderBy("_range")
     carried = (
-        ranged.groupBy(key, "_range")
+        ranged.join(F.broadcast(ends), F.col(key).eqNullSafe(F.col("_end")), "left_semi")
+        .groupBy(key, "_range")
         .agg(F.count(F.lit(1)).alias("n"), F.max_by(values, F.struct(*order)).alias("last"))
         .select(
             F.col(key).alias("_key"), F.col("_range").alias("_to"), F.lag("last").over(earlier).alias("_carried"),

@@ -1,6 +1,8 @@
 """Histories of records whose versions lie in several ranges."""
 
+from tabrisk.operators import versions
 from tabrisk.operators.versions import current_versions, current_versions_of_table, version_history
+from tabrisk.session import materialize
 
 
 def test_a_record_with_most_of_the_rows_is_numbered_across_ranges(spark):
@@ -35,3 +37,16 @@ def test_current_versions_of_a_table_are_dealt_out_before_they_are_sorted(spark)
         assert sorted(current_versions_of_table(df, "id", ["t"], most).collect(), key=str) == expected
     plan = current_versions_of_table(df, "id", ["t"])._jdf.queryExecution().executedPlan().toString()
     assert plan.rindex("SortAggregate") < plan.index("Exchange hashpartitioning(id")
+
+
+def test_history_sends_rows_once_to_drop_copies_and_order_them(spark, monkeypatch):
+    plans = []
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, name)
+
+    monkeypatch.setattr(versions, "materialize", noted)
+    df = spark.createDataFrame([(1, 1, 5), (1, 2, 6), (1, 2, 6)], "id long, t int, a int")
+    assert versions.version_history(df, "id", ["t"], ["a"]).count() == 2
+    assert [plan.count("Exchange ") for plan in plans] == [1]
