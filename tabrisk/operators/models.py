@@ -2,12 +2,9 @@
 
 Trees, forests and boosted trees are Spark ML estimators, fitted distributedly
 (executors aggregate split statistics; only the model reaches the Spark driver). The
-RBF-kernel SVM has no Spark estimator, so it is approximated: features are min-max
-scaled with training statistics, mapped through random Fourier features
-(Rahimi and Recht, 2007) written as column expressions, and fed to `LinearSVC`.
+RBF-kernel SVM has no Spark estimator, so it is approximated; see `svm`.
 
-Every fitted model assembles its features with the same `VectorAssembler` inside
-one `PipelineModel`, so training and scoring always see the same feature order.
+Every fitted model takes its features in the order it was trained with.
 """
 
 from __future__ import annotations
@@ -22,7 +19,6 @@ from pyspark import StorageLevel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
-    LinearSVC,
     RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorAssembler
@@ -30,8 +26,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import DenseVector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from tabrisk.operators.svm import FourierMap, fit_fourier_map, fit_hinge, signed_margin
 from tabrisk.schema import FEATURES, KEY, LABEL
 from tabrisk.session import new_table_path
 
@@ -314,7 +310,7 @@ class FittedClassifier:
     kind: str
     model: Any
     features: list[str]
-    rff: dict[str, Any] | None = None
+    kernel: FourierMap | None = None
     setting: ModelSetting | None = None
 
     def transform(self, df: DataFrame, missing: str = "error") -> DataFrame:
@@ -324,8 +320,8 @@ class FittedClassifier:
         which tree splits send down their right branch (used for untrimmed raw rows
         whose derived bmi is undefined).
         """
-        if self.rff is not None:
-            return self.model.transform(rff_features(df, self.features, self.rff))
+        if self.kernel is not None:
+            return df.withColumn("margin", signed_margin(self.features, self.kernel, self.model))
         assembler = _assembler(self.features).setHandleInvalid(missing)
         return self.model.transform(assembler.transform(df))
 
@@ -335,7 +331,7 @@ class FittedClassifier:
         or for the SVM the signed margin with prediction margin > 0."""
         out = self.transform(df, missing)
         if self.kind == "svm":
-            score = vector_to_array(F.col("rawPrediction")).getItem(1)
+            score = F.col("margin")
             threshold = 0.0
         else:
             score = vector_to_array(F.col("probability")).getItem(1)
@@ -409,12 +405,9 @@ def _fit(rows: DataFrame, setting: ModelSetting, features: list[str], label: str
     """Fit a setting on `n` rows as they lie."""
     if setting.kind == "svm":
         components = setting.components if setting.components is not None else RFF_COMPONENTS
-        rff = fit_rff(rows, features, setting.effective_seed, components, setting.gamma)
-        c = setting.c if setting.c is not None else 1.0
-        svc = LinearSVC(featuresCol="rff", labelCol=label, regParam=1.0 / (c * n),
-                        standardization=False, maxIter=200)
-        model = svc.fit(rff_features(rows, features, rff))
-        return FittedClassifier("svm", model, features, rff=rff, setting=setting)
+        kernel = fit_fourier_map(rows, features, setting.effective_seed, components, setting.gamma)
+        weights = fit_hinge(rows, features, label, kernel, setting.c if setting.c is not None else 1.0, n)
+        return FittedClassifier("svm", weights, features, kernel=kernel, setting=setting)
     est = build_estimator(setting, label=label)
     data = _assembler(features).transform(rows)
     if setting.min_samples_split is not None and setting.kind != "gradient_boosting":
@@ -422,63 +415,3 @@ def _fit(rows: DataFrame, setting: ModelSetting, features: list[str], label: str
     else:
         model = est.fit(data)
     return FittedClassifier(setting.kind, model, features, setting=setting)
-
-
-def fit_rff(train: DataFrame, features: Sequence[str], seed: int, components: int,
-            gamma: float | None = None) -> dict[str, Any]:
-    """Random Fourier feature map of an RBF kernel, fitted on training rows.
-
-    Features are min-max scaled with training minima and maxima. gamma defaults to
-    1 / (features x variance of all scaled training cells). W ~ Normal(0, 2 gamma),
-    b ~ Uniform(0, 2 pi), both from a seeded generator; z = sqrt(2/D) cos(W x + b).
-    """
-    aggs = []
-    for c in features:
-        aggs += [F.min(F.col(c).cast("double")).alias(f"mn_{c}"), F.max(F.col(c).cast("double")).alias(f"mx_{c}")]
-    mm = train.agg(*aggs).first()
-    lo = {c: float(mm[f"mn_{c}"]) for c in features}
-    hi = {c: float(mm[f"mx_{c}"]) for c in features}
-    if gamma is None:
-        scaled = [_scaled(c, lo[c], hi[c]) for c in features]
-        cells = train.select(F.explode(F.array(*scaled)).alias("x")).agg(
-            F.var_pop("x").alias("v")
-        ).first()["v"]
-        gamma = 1.0 / (len(features) * cells) if cells and cells > 0 else 1.0
-    rng = np.random.default_rng(seed)
-    w = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(components, len(features)))
-    b = rng.uniform(0.0, 2.0 * math.pi, size=components)
-    return {"lo": lo, "hi": hi, "gamma": gamma, "w": w.tolist(), "b": b.tolist(),
-            "components": components, "approximation": "random Fourier features"}
-
-
-def _scaled(c: str, lo: float, hi: float) -> Column:
-    if hi > lo:
-        return (F.col(c).cast("double") - F.lit(lo)) / F.lit(hi - lo)
-    return F.lit(0.0)
-
-
-def rff_features(df: DataFrame, features: Sequence[str], rff: Mapping[str, Any],
-                 out: str = "rff") -> DataFrame:
-    """Adds the random Fourier feature vector `out`: sqrt(2/D) cos(W x_scaled + b).
-
-    The projection is a dense (rows x features) by (features x D) product, so it runs
-    as one NumPy matrix product per Arrow batch (`mapInPandas`); expressing it as D
-    column expressions of 9 terms each would overwhelm code generation.
-    """
-    names = list(features)
-    lo = np.array([rff["lo"][c] for c in names], dtype=float)
-    span = np.array([rff["hi"][c] - rff["lo"][c] for c in names], dtype=float)
-    scale = np.where(span > 0, 1.0 / np.where(span > 0, span, 1.0), 0.0)
-    w_t = np.array(rff["w"], dtype=float).T
-    b = np.array(rff["b"], dtype=float)
-    norm = math.sqrt(2.0 / rff["components"])
-    schema = StructType(df.schema.fields + [StructField(out, ArrayType(DoubleType()))])
-
-    def project(batches):
-        for pdf in batches:
-            x = pdf[names].to_numpy(dtype=float, na_value=np.nan)
-            z = norm * np.cos(((x - lo) * scale) @ w_t + b)
-            pdf[out] = list(z)
-            yield pdf
-
-    return df.mapInPandas(project, schema).withColumn(out, array_to_vector(F.col(out)))

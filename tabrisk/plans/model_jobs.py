@@ -98,9 +98,9 @@ def rbf_svm_job(spark: SparkSession, data_dir: str, setting: ModelSetting | None
     fitted, scored = _fit_and_score_test(spark, data_dir, setting or ModelSetting("svm"))
     note = {
         "kernel": "rbf",
-        "approximation": fitted.rff["approximation"],
-        "components": fitted.rff["components"],
-        "gamma": fitted.rff["gamma"],
+        "approximation": "random Fourier features",
+        "components": fitted.kernel.components,
+        "gamma": fitted.kernel.gamma,
     }
     return scored.select(KEY, F.col("score").alias("score", metadata=note), "prediction")
 

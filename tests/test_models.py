@@ -4,10 +4,11 @@ import math
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from tabrisk.operators import metrics
@@ -21,6 +22,7 @@ from tabrisk.operators.models import (
     limit_node_size,
 )
 from tabrisk.operators.split import random_split
+from tabrisk.operators.svm import fit_fourier_map, fit_hinge, hinge_sums
 from tabrisk.plans import inputs
 from tests.conftest import data_root
 
@@ -164,3 +166,28 @@ def test_rbf_svm_separates_a_disc(spark):
         F.lit(0.0).alias("prediction"),
     )
     assert abs(auc_of(lin_scores) - 0.5) < 0.1
+
+
+def test_svm_finds_the_least_hinge_loss_in_few_passes(spark):
+    # Made-up rows whose label is noisy, so that many lie on the wrong side.
+    draw = random.Random(3)
+    points = [(draw.random(), draw.random()) for _ in range(3000)]
+    rows = [(x, z, float(draw.random() < (0.8 if x * z > 0.25 else 0.3))) for x, z in points]
+    train = spark.createDataFrame(rows, "x double, z double, y double").coalesce(2).persist()
+    tracker = spark.sparkContext.statusTracker()
+    kernel = fit_fourier_map(train, ["x", "z"], 1, 32)
+    spark.sparkContext.setJobGroup("svm fit", "counted by the test")
+    weights = fit_hinge(train, ["x", "z"], "y", kernel, 1.0, 3000)
+    spark.sparkContext.setJobGroup("other", "not counted")
+    assert len(tracker.getJobIdsForGroup("svm fit")) <= 30
+
+    expand = kernel.function()
+    data = [(expand(np.array([[x, z]]))[0, :-1].tolist(), y) for x, z, y in rows]
+    vectors = spark.createDataFrame(data, "v array<double>, y double").select(array_to_vector("v").alias("v"), "y")
+    own = LinearSVC(featuresCol="v", labelCol="y", regParam=1 / 3000, standardization=False, maxIter=200).fit(vectors)
+    other = np.append(own.coefficients.toArray(), own.intercept)
+
+    def loss(w):
+        return hinge_sums(train, ["x", "z"], "y", kernel, w, 1e-9)[0] / 3000 + w[:-1] @ w[:-1] / 6000
+
+    assert loss(weights) < loss(other) + 0.002
