@@ -8,6 +8,7 @@ with many versions is cut into ranges, so no operator sorts whole groups in one
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -19,6 +20,8 @@ from tabrisk.session import materialize
 # Records are counted in groups by hash. A group with more rows than this holds one with many versions.
 MOST_GROUP_ROWS = 1_000_000
 RECORD_GROUPS = 65_536
+# Rows that a task can sort in memory when it combines versions.
+ROWS_PER_TASK = 500_000
 
 
 def dedupe_rows(df: DataFrame) -> DataFrame:
@@ -47,20 +50,25 @@ def current_versions(
 
 
 def current_versions_of_table(
-    df: DataFrame, key: str = KEY, order: Sequence[str] = tuple(VERSION_ORDER), most: int = MOST_GROUP_ROWS
+    df: DataFrame, key: str = KEY, order: Sequence[str] = tuple(VERSION_ORDER), most: int = MOST_GROUP_ROWS,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """The rows of `current_versions`, for a large table in which most records have few versions.
 
     Combining versions before the shuffle sorts all rows there, only to send nearly as many. So
     rows are dealt out by record first and combined after that. Only groups of records with more
     than `most` rows are combined first, so that no task gets all versions of such a record.
+    A table with more than `rows_per_task` rows for each of the session's shuffle partitions is
+    dealt out into more of them, so that tasks need not spill what they sort.
     """
     group = F.pmod(F.xxhash64(key), F.lit(RECORD_GROUPS))
     sizes = df.groupBy(group.alias("group")).agg(F.count(F.lit(1)).alias("n"))
-    large = [r["group"] for r in sizes.where(F.col("n") > most).collect()]
+    found = sizes.agg(F.sum("n").alias("rows"), F.collect_list(F.when(F.col("n") > most, F.col("group"))).alias("large")).first()
+    tasks, large = math.ceil((found["rows"] or 0) / rows_per_task), found["large"]
+    more = [tasks] if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
     if not large:
-        return current_versions(df.repartition(key), key, order)
-    few = current_versions(df.where(~group.isin(large)).repartition(key), key, order)
+        return current_versions(df.repartition(*more, key), key, order)
+    few = current_versions(df.where(~group.isin(large)).repartition(*more, key), key, order)
     return few.unionByName(current_versions(df.where(group.isin(large)), key, order))
 
 

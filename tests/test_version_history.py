@@ -50,3 +50,11 @@ def test_history_sends_rows_once_to_drop_copies_and_order_them(spark, monkeypatc
     df = spark.createDataFrame([(1, 1, 5), (1, 2, 6), (1, 2, 6)], "id long, t int, a int")
     assert versions.version_history(df, "id", ["t"], ["a"]).count() == 2
     assert [plan.count("Exchange ") for plan in plans] == [1]
+
+
+def test_large_tables_are_dealt_out_into_more_tasks(spark):
+    rows = spark.range(3000).selectExpr("id % 1000 AS id", "id AS t", "id AS v")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    many = current_versions_of_table(rows, "id", ["t"], rows_per_task=3000 // (3 * partitions))
+    assert many.rdd.getNumPartitions() >= 3 * partitions
+    assert {(r["id"], r["t"]) for r in many.collect()} == {(i, i + 2000) for i in range(1000)}
