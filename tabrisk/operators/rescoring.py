@@ -74,3 +74,18 @@ def table_changes(before: DataFrame, after: DataFrame, key: str = KEY) -> DataFr
         .where("change != 'changed' OR size(differing) > 0")
         .select(key, "change", F.when(F.col("change") == "changed", F.col("differing")).alias("changed_columns"))
     )
+
+
+def differing_keys(before: DataFrame, after: DataFrame, key: str = KEY) -> DataFrame:
+    """Keys whose row is in one table only or differs in any column; one row a key in each table.
+
+    Rows are compared by 128 bits of hashes, so that wide rows need not be shuffled. Hashes skip
+    nulls, so they also take which columns are null.
+    """
+    columns = [c for c in before.columns if c != key]
+    values = [*[F.col(c).isNull() for c in columns], *columns]
+
+    def hashed(df: DataFrame, name: str) -> DataFrame:
+        return df.select(key, F.struct(F.xxhash64(F.lit(1), *values), F.xxhash64(F.lit(2), *values)).alias(name))
+
+    return hashed(before, "old").join(hashed(after, "new"), key, "full_outer").where("NOT old <=> new").select(key)

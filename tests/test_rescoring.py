@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tabrisk.operators.rescoring import table_changes
+from tabrisk.operators.rescoring import differing_keys, table_changes
 from tabrisk.plans import cleaning_jobs, evaluation_jobs, inputs, intake_jobs, model_jobs, scenario_jobs
 from tabrisk.operators.cleaning import prepare_patients
 from tests.compare import assert_matches_sql, canonical
@@ -45,6 +45,13 @@ def test_equal_tables_have_no_changes(spark):
     assert table_changes(rows.where("record_id > 0"), rows.where("record_id > 0")).count() == 0
 
 
+def test_rows_differ_also_where_a_value_only_changes_its_column(spark):
+    schema = "record_id long, a int, b int, c double"
+    before = spark.createDataFrame([(1, 5, None, 1.0), (2, 5, 5, float("nan")), (3, None, None, 0.0), (4, 1, 1, 1.0)], schema)
+    after = spark.createDataFrame([(1, None, 5, 1.0), (2, 5, 5, float("nan")), (3, None, None, None), (5, 1, 1, 1.0)], schema)
+    assert sorted(r["record_id"] for r in differing_keys(before, after).collect()) == [1, 3, 4, 5]
+
+
 def test_best_changes_equal_the_lowest_scored_scenario(spark, small_dir):
     rows = model_jobs.best_change_per_profile_job(spark, small_dir).collect()
     now = {r["profile_id"]: r["probability"] for r in model_jobs.score_profiles_job(spark, small_dir).collect()}
