@@ -19,7 +19,7 @@ from tabrisk.functions.units import (
 from tabrisk.operators import cleaning, quantiles, versions
 from tabrisk.operators.explore import class_counts_by_age, group_counts
 from tabrisk.plans import inputs
-from tabrisk.schema import CHECKUP_COLUMNS, KEY, LABEL, RAW_COLUMNS, RAW_FEATURES, TRIMMED_RAW
+from tabrisk.schema import CHECKUP_COLUMNS, KEY, LABEL, RAW_COLUMNS, RAW_FEATURES, TRIMMED_RAW, VERSION_ORDER
 from tabrisk.session import materialize
 
 QUANTILE_PROBS = {"q_low": cleaning.LOW_Q, "q_high": cleaning.HIGH_Q}
@@ -113,13 +113,14 @@ def approx_trim_outliers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def trim_until_stable_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat exact trimming, with bounds recomputed on each pass's survivors, until stable.
 
-    Every pass is a box filter on the same five columns, so the survivors of k passes
-    are the input filtered by the intersection of all k boxes. Each pass is therefore
+    Current versions are picked with the trimmed columns alone, so the others are never
+    shuffled. Every pass is a box filter on the same five columns, so the survivors of k
+    passes are the input filtered by the intersection of all k boxes. Each pass is therefore
     one histogram aggregate over a narrow written table, with a filter of literal
     bounds that the Parquet reader can use to skip row groups; lineage never grows.
     """
-    cur = inputs.current_table(spark, data_dir)
-    narrow = materialize(cur.select(KEY, *TRIMMED_RAW), "trim_input")
+    rows = inputs.checkups(spark, data_dir).select(KEY, *TRIMMED_RAW, *VERSION_ORDER)
+    narrow = materialize(versions.current_versions_of_table(rows).select(KEY, *TRIMMED_RAW), "trim_input")
     survivors, passes = cleaning.trim_until_stable(narrow, TRIMMED_RAW)
     return survivors.select(KEY, F.lit(passes).cast("int").alias("passes"))
 
