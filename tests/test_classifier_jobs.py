@@ -5,10 +5,11 @@ import glob
 import pytest
 from pyspark.sql import functions as F
 
-from tabrisk.operators import metrics
-from tabrisk.operators.models import InvalidSetting, ModelSetting
+from tabrisk.operators import metrics, models
+from tabrisk.operators.models import InvalidSetting, ModelSetting, fit_classifier
 from tabrisk.plans import inputs
 from tabrisk.plans import model_jobs as MJ
+from tabrisk.schema import FEATURES, KEY, LABEL
 from tabrisk.session import shared_dir
 
 
@@ -53,3 +54,22 @@ def test_one_row_per_valid_setting(spark, small_dir, monkeypatch):
     rows = MJ.compare_models_job(spark, small_dir).collect()
     assert sorted(r["setting_id"] for r in rows) == sorted(valid) and 0 < len(valid) < 6
     assert len({r["test_rows"] for r in rows}) == 1
+
+
+@pytest.mark.parametrize("job", [MJ.compare_models_job])
+def test_settings_share_one_layout_of_the_training_rows(spark, monkeypatch, job):
+    values = [(F.xxhash64(F.lit(f), "id") % 50).cast("double").alias(f) for f in FEATURES]
+    split = spark.range(600).select(
+        F.col("id").alias(KEY), *values, (F.xxhash64("id") % 2 == 0).cast("double").alias(LABEL),
+        F.when(F.col("id") % 3 == 0, "test").otherwise("train").alias("side"),
+    )
+    settings = [(1, ModelSetting("decision_tree")), (2, ModelSetting("random_forest", num_trees=3)), (3, ModelSetting("decision_tree", max_depth=2))]
+    alone = [(n, f, v) for n, s in settings for f, v in fit_classifier(split.where("side = 'train'"), s).importances()]
+    made, layout = [], models.deterministic_layout
+    monkeypatch.setattr(models, "deterministic_layout", lambda *args, **named: made.append(1) or layout(*args, **named))
+    monkeypatch.setattr(MJ, "split_prepared", lambda *_: (split, None))
+    monkeypatch.setattr(MJ, "_valid_settings", lambda *_, **__: settings)
+    rows = [tuple(r) for r in job(spark, "").collect()]
+    assert len(made) == 1 and [r[0] for r in rows] == [r[0] for r in (alone if job is MJ.importances_by_model_job else settings)]
+    if job is MJ.importances_by_model_job:
+        assert rows == alone
