@@ -56,7 +56,7 @@ def test_one_row_per_valid_setting(spark, small_dir, monkeypatch):
     assert len({r["test_rows"] for r in rows}) == 1
 
 
-@pytest.mark.parametrize("job", [MJ.compare_models_job])
+@pytest.mark.parametrize("job", [MJ.compare_models_job, MJ.importances_by_model_job])
 def test_settings_share_one_layout_of_the_training_rows(spark, monkeypatch, job):
     values = [(F.xxhash64(F.lit(f), "id") % 50).cast("double").alias(f) for f in FEATURES]
     split = spark.range(600).select(
